@@ -8,6 +8,9 @@ tables and files its job is responsible for, and returns the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,37 @@ from rxreach.sources.schemas import ROLLUP_COLUMNS
 from rxreach.sources.sinks import write_csv, write_parquet, write_text_report
 
 
+_shared: dict[tuple[str, str], ClaimsPipeline] = {}
+
+
+@contextmanager
+def shared_run(spark: SparkSession, input_root: str, out_dir: str | None = None) -> Iterator[None]:
+    """Let the named jobs called inside share one run's stage tables.
+
+    Outside this context every job builds its stages in a fresh folder;
+    inside it, jobs over ``input_root`` reuse the stages already written.
+    """
+    from rxreach.plans.pipeline import FIXED_START
+
+    previous = {k: v for k, v in _shared.items() if k[0] == input_root}
+    _shared[(input_root, FIXED_START)] = ClaimsPipeline(spark, input_root, out_dir=out_dir)
+    _shared[(input_root, RESTARTS)] = ClaimsPipeline(
+        spark, input_root, out_dir=f"{out_dir}-restarts" if out_dir else None, segmentation=RESTARTS
+    )
+    try:
+        yield
+    finally:
+        for key in [k for k in _shared if k[0] == input_root]:
+            del _shared[key]
+        _shared.update(previous)
+
+
 def _pipeline(spark: SparkSession, input_root: str, **kwargs) -> ClaimsPipeline:
+    from rxreach.plans.pipeline import FIXED_START
+
+    shared = _shared.get((input_root, kwargs.get("segmentation", FIXED_START)))
+    if shared is not None and shared.spark is spark:
+        return shared
     return ClaimsPipeline(spark, input_root, **kwargs)
 
 

@@ -336,3 +336,176 @@ REFERENCE_SQL["rfm_refresh_incremental"] = _with(*_SCORING) + (
     " SELECT npi, recency_year, frequency, volume, R_score, F_score, V_score, RFM_score"
     " FROM prescribers"
 )
+
+
+# Fixed-start k-means: Lloyd rounds on the weighted distinct points as a
+# recursive query. After convergence further rounds change nothing, so the
+# 300th round equals the point where the Spark job stops.
+SEGMENTS_CTE = """
+points AS (
+  SELECT *, row_number() OVER (ORDER BY R_score, F_score, V_score) AS pid FROM (
+    SELECT R_score, F_score, V_score, any_value(R_norm) AS x, any_value(F_norm) AS y,
+           any_value(V_norm) AS z, count(*) AS w, any_value(RFM_score) AS rfm
+    FROM prescribers GROUP BY R_score, F_score, V_score)
+),
+score_stats AS (
+  SELECT avg(R_score) AS mr, stddev_pop(R_score) AS sr, avg(F_score) AS mf,
+         stddev_pop(F_score) AS sf, avg(V_score) AS mv, stddev_pop(V_score) AS sv
+  FROM prescribers
+),
+starts AS (
+  SELECT s.k,
+         CASE WHEN sr = 0 THEN 0.0 ELSE (s.t - mr) / sr END AS cx,
+         CASE WHEN sf = 0 THEN 0.0 ELSE (s.t - mf) / sf END AS cy,
+         CASE WHEN sv = 0 THEN 0.0 ELSE (s.t - mv) / sv END AS cz
+  FROM score_stats, (VALUES (0, 4), (1, 3), (2, 2), (3, 1)) s(k, t)
+),
+lloyd AS (
+  WITH RECURSIVE rounds(round, k, cx, cy, cz) AS (
+    SELECT 0, k, cx, cy, cz FROM starts
+    UNION ALL
+    SELECT round + 1, k,
+           coalesce(sum(CASE WHEN rn = 1 THEN w * x END) / sum(CASE WHEN rn = 1 THEN w END), cx),
+           coalesce(sum(CASE WHEN rn = 1 THEN w * y END) / sum(CASE WHEN rn = 1 THEN w END), cy),
+           coalesce(sum(CASE WHEN rn = 1 THEN w * z END) / sum(CASE WHEN rn = 1 THEN w END), cz)
+    FROM (
+      SELECT r.round, r.k, r.cx, r.cy, r.cz, p.x, p.y, p.z, p.w,
+             row_number() OVER (PARTITION BY r.round, p.pid
+                                ORDER BY (p.x - r.cx) * (p.x - r.cx) + (p.y - r.cy) * (p.y - r.cy)
+                                         + (p.z - r.cz) * (p.z - r.cz), r.k) AS rn
+      FROM rounds r, points p WHERE r.round < 300
+    ) GROUP BY round, k, cx, cy, cz
+  )
+  SELECT k, cx, cy, cz FROM rounds WHERE round = 300
+),
+assigned AS (
+  SELECT pid, R_score, F_score, V_score, x, y, z, w, rfm, k AS cluster FROM (
+    SELECT p.*, l.k,
+           row_number() OVER (PARTITION BY p.pid
+                              ORDER BY (p.x - l.cx) * (p.x - l.cx) + (p.y - l.cy) * (p.y - l.cy)
+                                       + (p.z - l.cz) * (p.z - l.cz), l.k) AS rn
+    FROM points p, lloyd l) WHERE rn = 1
+),
+labels AS (
+  SELECT cluster, prescribers, mean_rfm,
+         ['High Priority', 'Growth', 'Maintenance', 'Dormant'][
+           CAST(row_number() OVER (ORDER BY prescribers = 0, mean_rfm DESC NULLS LAST, cluster) AS INTEGER)
+         ] AS segment
+  FROM (
+    SELECT c.k AS cluster, CAST(coalesce(sum(a.w), 0) AS BIGINT) AS prescribers,
+           CAST(sum(a.w * CAST(a.rfm AS DECIMAL(9,3))) AS DOUBLE) / sum(a.w) AS mean_rfm
+    FROM (VALUES (0), (1), (2), (3)) c(k) LEFT JOIN assigned a ON a.cluster = c.k
+    GROUP BY c.k)
+),
+segmented AS (
+  SELECT p.*, a.cluster, l.segment
+  FROM prescribers p JOIN assigned a USING (R_score, F_score, V_score)
+  JOIN labels l ON l.cluster = a.cluster
+)"""
+
+FINAL_CTE = """
+final AS (
+  SELECT s.npi, s.last_name, s.first_name, s.state, s.territory, s.specialty, s.recency_year,
+         s.frequency, s.volume, s.brand_sov, s.R_score, s.F_score, s.V_score, s.RFM_score,
+         s.cluster, s.segment, c.yoy_slope_pct, coalesce(c.trend, 'Single Year') AS trend
+  FROM segmented s LEFT JOIN classified c USING (npi)
+)"""
+
+_SEGMENTED = (*_SCORING, SEGMENTS_CTE)
+_FINAL = (*_SCORING, SEGMENTS_CTE, ANNUAL_CTE, YOY_CTE, FINAL_CTE)
+
+KPI_SELECT = """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM partd_claims) AS raw_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM clean) AS clean_rows,
+       CAST(count(*) AS BIGINT) AS prescribers,
+       100.0 * (1 - (SELECT count(*) FROM clean) / (SELECT count(*) FROM partd_claims)) AS pct_removed,
+       CAST(count(*) FILTER (WHERE segment = 'High Priority') AS BIGINT) AS high_priority,
+       CAST(count(*) FILTER (WHERE segment = 'Growth') AS BIGINT) AS growth,
+       CAST(count(*) FILTER (WHERE segment = 'Maintenance') AS BIGINT) AS maintenance,
+       CAST(count(*) FILTER (WHERE segment = 'Dormant') AS BIGINT) AS dormant,
+       coalesce(CAST(sum(CAST(volume AS DECIMAL(18,2))) FILTER (WHERE segment = 'High Priority') AS DOUBLE), 0.0)
+         AS hp_spend,
+       100.0 * count(*) FILTER (WHERE segment = 'High Priority') / count(*) AS hp_pct_base,
+       100.0 * coalesce(CAST(sum(CAST(volume AS DECIMAL(18,2))) FILTER (WHERE segment = 'High Priority') AS DOUBLE), 0.0)
+         / CAST(sum(CAST(volume AS DECIMAL(18,2))) AS DOUBLE) AS hp_pct_spend,
+       CAST(count(*) FILTER (WHERE segment = 'High Priority' AND trend = 'Growing') AS BIGINT) AS hp_growing,
+       CAST(count(*) FILTER (WHERE segment = 'High Priority' AND trend = 'Declining') AS BIGINT) AS hp_declining,
+       (SELECT CAST(count(*) AS BIGINT) FROM winback) AS winback_count,
+       (SELECT coalesce(sum(recoverable_volume), 0.0) FROM winback) AS winback_value
+FROM final"""
+
+REFERENCE_SQL.update(
+    {
+        "segment_prescribers_fixed_start": _with(*_SEGMENTED)
+        + " SELECT npi, cluster, segment FROM segmented",
+        "segment_labels": _with(*_SEGMENTED)
+        + " SELECT cluster, prescribers, mean_rfm, segment FROM labels WHERE prescribers > 0",
+        "segment_summary": _with(*_SEGMENTED)
+        + f"""
+SELECT segment, CAST(count(*) AS BIGINT) AS prescribers,
+       {_round_even('CAST(sum(CAST(RFM_score AS DECIMAL(9,3))) AS DOUBLE) / count(*)', 2)} AS avg_rfm,
+       {_round_even('CAST(sum(CAST(volume AS DECIMAL(18,2))) AS DOUBLE) / count(*)', 2)} AS avg_volume
+FROM segmented GROUP BY segment""",
+        "segment_spend_share": _with(*_SEGMENTED)
+        + """
+SELECT segment, prescribers, 100.0 * prescribers / sum(prescribers) OVER () AS pct_of_base,
+       CAST(spend AS DOUBLE) AS spend,
+       100.0 * CAST(spend AS DOUBLE) / CAST(sum(spend) OVER () AS DOUBLE) AS pct_of_spend
+FROM (SELECT segment, CAST(count(*) AS BIGINT) AS prescribers,
+             sum(CAST(volume AS DECIMAL(18,2))) AS spend FROM segmented GROUP BY segment)""",
+        "check_segment_order": _with(*_SEGMENTED)
+        + f""",
+summary AS (
+  SELECT segment, {_round_even('CAST(sum(CAST(RFM_score AS DECIMAL(9,3))) AS DOUBLE) / count(*)', 2)} AS avg_rfm
+  FROM segmented GROUP BY segment)
+SELECT 'segment_order' AS "check", observed,
+       observed = 'High Priority,Growth,Maintenance,Dormant' AS passed
+FROM (SELECT string_agg(segment, ',' ORDER BY avg_rfm DESC, segment) AS observed FROM summary)""",
+        "segment_silhouette": _with(*_SEGMENTED)
+        + """,
+sizes AS (SELECT cluster, sum(w) AS n FROM assigned GROUP BY cluster),
+pair_sums AS (
+  SELECT a.pid, a.cluster AS ca, b.cluster AS cb,
+         sum(b.w * sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z))) AS s
+  FROM assigned a, assigned b GROUP BY a.pid, a.cluster, b.cluster
+),
+per_point AS (
+  SELECT ps.pid,
+         max(CASE WHEN ps.cb = ps.ca THEN sz.n END) AS own_n,
+         max(CASE WHEN ps.cb = ps.ca AND sz.n > 1 THEN ps.s / (sz.n - 1) END) AS a,
+         min(CASE WHEN ps.cb <> ps.ca THEN ps.s / sz.n END) AS b
+  FROM pair_sums ps JOIN sizes sz ON sz.cluster = ps.cb GROUP BY ps.pid
+),
+scored_points AS (
+  SELECT p.w, CASE WHEN pp.own_n <= 1 OR pp.b IS NULL THEN 0.0
+                   WHEN greatest(pp.a, pp.b) = 0 THEN 0.0
+                   ELSE (pp.b - pp.a) / greatest(pp.a, pp.b) END AS s
+  FROM per_point pp JOIN assigned p USING (pid)
+)
+SELECT CAST(sum(w) AS BIGINT) AS prescribers, sum(s * w) / sum(w) AS silhouette,
+       sum(s * w) / sum(w) > 0.35 AS actionable FROM scored_points""",
+        "build_trends": _with(*_FINAL) + " SELECT * FROM final",
+        "segment_trend_counts": _with(*_FINAL)
+        + " SELECT segment, trend, CAST(count(*) AS BIGINT) AS prescribers FROM final GROUP BY segment, trend",
+        "ranked_targets": _with(*_FINAL)
+        + f"""
+SELECT territory, segment, CAST(rank_in_segment AS INTEGER) AS rank_in_segment, npi, last_name,
+       first_name, specialty, state, trend, yoy_slope_pct, recency_year, frequency,
+       {_round_even('volume', 0)} AS volume,
+       CAST({_round_even('brand_sov * 100.0', 1)} AS VARCHAR) || '%' AS brand_sov, RFM_score
+FROM (SELECT *, row_number() OVER (PARTITION BY territory, segment ORDER BY RFM_score DESC, npi)
+                AS rank_in_segment FROM final)
+WHERE rank_in_segment <= 5""",
+        "prescriber_export": _with(*_FINAL)
+        + f"""
+SELECT npi, last_name, first_name, state, territory, specialty, recency_year, frequency,
+       {_round_even('volume', 2)} AS volume, brand_sov, R_score, F_score, V_score, RFM_score,
+       segment, trend, yoy_slope_pct FROM final""",
+        "annual_trend_export": _with(*_FINAL)
+        + """
+SELECT a.npi, a.year, a.annual_claims, f.segment, f.trend, f.specialty, f.territory
+FROM annual a LEFT JOIN final f USING (npi)""",
+        "business_kpis": _with(*_FINAL, WINBACK_CTE.replace("with_trend", "final")) + KPI_SELECT,
+    }
+)
+REFERENCE_SQL["run_all"] = REFERENCE_SQL["business_kpis"]

@@ -36,12 +36,36 @@ BATCH_JOBS = [
     "check_trend_invariants",
     "build_winback",
     "winback_summary",
+    "segment_prescribers_fixed_start",
+    "segment_labels",
+    "segment_summary",
+    "segment_spend_share",
+    "check_segment_order",
+    "segment_silhouette",
+    "build_trends",
+    "segment_trend_counts",
+    "ranked_targets",
+    "prescriber_export",
+    "annual_trend_export",
+    "business_kpis",
+    "run_all",
 ]
 
 
-@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def shared_folder(request, spark):
+    folder = data_dir(request.param)
+    with queries.shared_run(spark, folder):
+        yield folder
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS)
-def test_job_matches_reference_sql(spark, job, data_set):
-    folder = data_dir(data_set)
-    result = getattr(queries, job)(spark, folder)
-    assert_same_rows(result, duckdb_result(REFERENCE_SQL[job], folder))
+def test_job_matches_reference_sql(spark, shared_folder, job):
+    result = getattr(queries, job)(spark, shared_folder)
+    assert_same_rows(result, duckdb_result(REFERENCE_SQL[job], shared_folder))
+
+
+def test_each_job_alone_builds_its_own_stages(spark):
+    folder = data_dir("sf0.001")
+    result = queries.winback_summary(spark, folder)
+    assert_same_rows(result, duckdb_result(REFERENCE_SQL["winback_summary"], folder))
