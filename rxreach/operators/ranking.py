@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from rxreach.sources.storage import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+# Target rows per range partition: a few hundred MB of narrow rows at most.
+ROWS_PER_PARTITION = 2_000_000
 
 
-def _num_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+def rank_partitions(spark, rows: int) -> int:
+    """At least the shuffle setting, and enough partitions that none is oversized."""
+    configured = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(configured, -(-rows // ROWS_PER_PARTITION))
 
 
 def ordinal_rank(
@@ -37,7 +40,7 @@ def ordinal_rank(
     permutation of 1..n whatever the partitioning.
     """
     checkpoint_root(df.sparkSession)
-    parts = num_partitions or _num_partitions(df)
+    parts = num_partitions or rank_partitions(df.sparkSession, df.count())
     numbered = (
         df.repartitionByRange(parts, F.col(value), F.col(key))
         .sortWithinPartitions(value, key)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.functions import round_half_even
-from rxreach.operators.ranking import ordinal_rank, quartile_score
+from rxreach.operators.ranking import ordinal_rank, quartile_score, rank_partitions
 
 # Recency score per last active service year; any other year scores 1.
 RECENCY_SCORES = {2019: 1, 2020: 2, 2021: 3, 2022: 4}
@@ -29,19 +29,22 @@ def rfm_score(r: Column, f: Column, v: Column, weights=RFM_WEIGHTS) -> Column:
     return round_half_even(r * F.lit(wr) + f * F.lit(wf) + v * F.lit(wv), 3)
 
 
-def prescriber_ranks(rollup: DataFrame) -> DataFrame:
+def prescriber_ranks(rollup: DataFrame, n: int | None = None) -> DataFrame:
     """(npi, frequency, volume, frequency_rank, volume_rank), exact over all prescribers.
 
-    Volume is ranked on the exact decimal sum of costs.
+    Volume is ranked on the exact decimal sum of costs. ``n``, the number of
+    prescribers, sizes the range partitions; it is counted when not given.
     """
+    n = rollup.count() if n is None else n
+    parts = rank_partitions(rollup.sparkSession, n)
     base = rollup.select("npi", "frequency", "volume", "volume_exact")
-    by_frequency = ordinal_rank(base, "frequency", "npi", "frequency_rank")
-    return ordinal_rank(by_frequency, "volume_exact", "npi", "volume_rank")
+    by_frequency = ordinal_rank(base, "frequency", "npi", "frequency_rank", parts)
+    return ordinal_rank(by_frequency, "volume_exact", "npi", "volume_rank", parts)
 
 
-def quartile_scores(ranks: DataFrame) -> DataFrame:
+def quartile_scores(ranks: DataFrame, n: int | None = None) -> DataFrame:
     """(npi, F_score, V_score) from the global ranks and the prescriber count."""
-    n = ranks.count()
+    n = ranks.count() if n is None else n
     return ranks.select(
         "npi",
         quartile_score(F.col("frequency_rank"), F.lit(n)).alias("F_score"),
@@ -65,10 +68,13 @@ def standardize(value: Column, mean: float, std: float) -> Column:
     return (value - F.lit(mean)) / F.lit(std)
 
 
-def build_rfm(rollup: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+def build_rfm(
+    rollup: DataFrame, ranks: DataFrame | None = None, n: int | None = None
+) -> DataFrame:
     """Rollup plus R/F/V scores, weighted score and standardised scores."""
-    ranks = prescriber_ranks(rollup) if ranks is None else ranks
-    scores = quartile_scores(ranks)
+    n = rollup.count() if n is None else n
+    ranks = prescriber_ranks(rollup, n) if ranks is None else ranks
+    scores = quartile_scores(ranks, n)
     scored = rollup.join(scores, "npi").withColumn(
         "R_score", recency_score(F.col("recency_year"))
     )

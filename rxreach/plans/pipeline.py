@@ -67,9 +67,11 @@ class ClaimsPipeline:
 
         def make() -> DataFrame:
             target = self.path(name)
-            if not (self.resume and is_complete_table(self.spark, target)):
-                write_parquet(build(), target)
-            return self.spark.read.parquet(target)
+            if self.resume and is_complete_table(self.spark, target):
+                return self.spark.read.parquet(target)
+            df = build()
+            write_parquet(df, target)
+            return self.spark.read.schema(df.schema).parquet(target)
 
         return self._once(f"stage:{name}", make)
 
@@ -82,12 +84,11 @@ class ClaimsPipeline:
 
     # -- stages -----------------------------------------------------------
     def clean(self) -> DataFrame:
-        """Clean claim lines; the per-rule drop counts are written beside them."""
-        table = self.stage("clean", lambda: cleaning.clean_claims(self.raw(), self.lookups()))
-        self.funnel()
-        return table
+        """Clean claim lines."""
+        return self.stage("clean", lambda: cleaning.clean_claims(self.raw(), self.lookups()))
 
     def funnel(self) -> DataFrame:
+        """Per-rule drop counts of the cleaning, written beside the clean table."""
         return self.stage("cleaning_funnel", lambda: cleaning.cleaning_funnel(self.raw()))
 
     def rejected(self) -> DataFrame:
@@ -97,14 +98,21 @@ class ClaimsPipeline:
         """Per-prescriber rollup, with the exact decimal spend kept for ranking."""
         return self.stage("rollup", lambda: rollup.prescriber_rollup(self.clean()))
 
+    def prescriber_count(self) -> int:
+        return self._once("prescriber_count", lambda: self.rollup().count())
+
     def ranks(self) -> DataFrame:
-        return self._once("ranks", lambda: scoring.prescriber_ranks(self.rollup()))
+        return self._once(
+            "ranks", lambda: scoring.prescriber_ranks(self.rollup(), self.prescriber_count())
+        )
 
     def prescribers(self) -> DataFrame:
         """The prescriber table: rollup plus R/F/V, weighted and standardised scores."""
         return self.stage(
             "prescribers",
-            lambda: scoring.build_rfm(self.rollup(), self.ranks()).select(*RFM_COLUMNS),
+            lambda: scoring.build_rfm(
+                self.rollup(), self.ranks(), self.prescriber_count()
+            ).select(*RFM_COLUMNS),
         )
 
     def points(self) -> DataFrame:

@@ -62,8 +62,10 @@ def ingest_raw_claims(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def clean_claims(spark: SparkSession, input_root: str) -> DataFrame:
-    """Write the clean claims table (and its per-rule drop counts); return it."""
-    return _pipeline(spark, input_root).clean()
+    """Write the clean claims table and its per-rule drop counts; return the table."""
+    p = _pipeline(spark, input_root)
+    p.funnel()
+    return p.clean()
 
 
 def rejected_claims(spark: SparkSession, input_root: str) -> DataFrame:
@@ -118,7 +120,8 @@ def prescriber_ordinal_ranks(spark: SparkSession, input_root: str) -> DataFrame:
 def quartile_scores(spark: SparkSession, input_root: str) -> DataFrame:
     from rxreach.operators.scoring import quartile_scores as score
 
-    return score(_pipeline(spark, input_root).ranks())
+    p = _pipeline(spark, input_root)
+    return score(p.ranks(), p.prescriber_count())
 
 
 def build_prescriber_rfm(spark: SparkSession, input_root: str) -> DataFrame:
@@ -351,6 +354,7 @@ def approx_quartile_cutoffs(spark: SparkSession, input_root: str) -> DataFrame:
 def run_all_into(p: ClaimsPipeline) -> DataFrame:
     """Every stage, report and export of one run in ``p.out_dir``; returns the KPI row."""
     p.clean()
+    p.funnel()
     p.rejected()
     p.prescribers()
     for name, df in reports.run_sql_reports(p.clean(), p.prescribers()).items():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxreach.sources.storage import fingerprint
 from rxreach.sources.schemas import (
     DRUG_CATALOG_SCHEMA,
     RAW_CLAIMS_SCHEMA,
@@ -34,13 +35,23 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+# Paths whose files were already checked in this Spark application, by
+# (application, path, declared schema) -> file fingerprint at check time.
+_verified: dict[tuple[str, str, str], tuple] = {}
+
+
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Fail unless the merged schema of all files at ``path`` equals ``declared``.
 
     Footers are read by one distributed job (``mergeSchema``), so every file
-    is checked, not only the first one Spark would sample. Returns the table
-    read under the verified schema.
+    is checked, not only the first one Spark would sample. A path whose files
+    have not changed since they were checked in this application is not read
+    again. Returns the table read under the verified schema.
     """
+    key = (spark.sparkContext.applicationId, path, declared.json())
+    current = fingerprint(spark, path)
+    if _verified.get(key) == current:
+        return spark.read.schema(declared).parquet(path)
     try:
         found = spark.read.option("mergeSchema", "true").parquet(path)
     except Exception as exc:  # conflicting types across files
@@ -49,6 +60,7 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> Data
         raise SchemaMismatchError(
             f"{path}: expected columns {_shape(declared)}, found {_shape(found.schema)}"
         )
+    _verified[key] = current
     return found
 
 
@@ -91,6 +103,10 @@ class Lookups:
     specialty_factors: DataFrame
 
 
+# Capped row counts of lookup files already measured in this application.
+_lookup_counts: dict[tuple, dict[str, int]] = {}
+
+
 def row_counts_capped(tables: dict[str, DataFrame], cap: int) -> dict[str, int]:
     """Row counts of several tables, each capped at ``cap + 1``, in one job."""
     first, *rest = [
@@ -117,7 +133,21 @@ def read_lookups(
         "state_territories": read_checked(spark, state_territories, STATE_TERRITORIES_SCHEMA),
         "specialty_factors": read_checked(spark, specialty_factors, SPECIALTY_FACTORS_SCHEMA),
     }
-    counts = row_counts_capped(tables, max_broadcast_rows)
+    paths = {
+        "specialty_aliases": specialty_aliases,
+        "drug_catalog": drug_catalog,
+        "state_territories": state_territories,
+        "specialty_factors": specialty_factors,
+    }
+    key = (
+        spark.sparkContext.applicationId,
+        max_broadcast_rows,
+        tuple((paths[n], fingerprint(spark, paths[n])) for n in sorted(paths)),
+    )
+    counts = _lookup_counts.get(key)
+    if counts is None:
+        counts = row_counts_capped(tables, max_broadcast_rows)
+        _lookup_counts[key] = counts
     return Lookups(
         **{
             name: F.broadcast(df) if counts[name] <= max_broadcast_rows else df

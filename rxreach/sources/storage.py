@@ -48,6 +48,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int, int]:
+    """(bytes, files, folders, modification time) of a path: changes when its files do."""
+    fs, hpath = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (
+        int(summary.getLength()),
+        int(summary.getFileCount()),
+        int(summary.getDirectoryCount()),
+        int(status.getModificationTime()),
+    )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
