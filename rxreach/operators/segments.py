@@ -350,8 +350,23 @@ def sample_prescribers(
     """Exactly min(n, size) prescribers chosen by a seeded hash of the key alone.
 
     The order is a 64-bit hash of (seed, npi), ties by npi, so the sample does
-    not depend on partitioning. Each partition keeps only its own best
-    ``size`` rows before the final merge (a distributed top-k).
+    not depend on partitioning. Rows whose hash falls below a threshold that
+    keeps about three times ``size`` rows are filtered first, in every task,
+    so only those candidates reach the final top-k; the result is the same as
+    sorting everyone, and a full sort is the fallback when too few pass.
     """
     ordered = prescribers.withColumn("_sample_order", F.xxhash64(F.lit(seed), F.col(key)))
-    return ordered.orderBy("_sample_order", key).limit(size).drop("_sample_order")
+    n = prescribers.count()
+    if n <= size:
+        return prescribers
+    fraction = min(1.0, 3.0 * size / n)
+    threshold = min(int(-(2**63) + fraction * 2.0**64), 2**63 - 1)
+
+    def top(df: DataFrame) -> DataFrame:
+        return df.orderBy("_sample_order", key).limit(size).drop("_sample_order")
+
+    if fraction < 1.0:
+        candidates = ordered.where(F.col("_sample_order") < F.lit(threshold))
+        if candidates.count() >= size:
+            return top(candidates)
+    return top(ordered)
