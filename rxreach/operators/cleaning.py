@@ -251,3 +251,24 @@ def drug_name_audit(raw: DataFrame, lookups: Lookups) -> DataFrame:
         F.col("lines").cast("long"),
         F.col("claims").cast("long"),
     )
+
+
+def arrival_year() -> Column:
+    """Calendar year (UTC) in which a line was received, independent of the session time zone."""
+    days = F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int")
+    return F.year(F.date_from_unix_date(days))
+
+
+def late_arrival_profile(raw: DataFrame) -> DataFrame:
+    """Kept lines and claims per service year by years between service and arrival.
+
+    Shows how far back late deliveries reach, which is the window the
+    streaming jobs must keep open (they keep every year open).
+    """
+    lagged = keep_valid(raw).select(
+        "year", (arrival_year() - F.col("year")).alias("arrival_lag"), "total_claim_count"
+    )
+    return lagged.groupBy("year", "arrival_lag").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum("total_claim_count").cast("long").alias("claims"),
+    )

@@ -100,6 +100,10 @@ def drug_name_audit(spark: SparkSession, input_root: str) -> DataFrame:
     return cleaning.drug_name_audit(p.raw(), p.lookups())
 
 
+def late_arrival_profile(spark: SparkSession, input_root: str) -> DataFrame:
+    return cleaning.late_arrival_profile(_pipeline(spark, input_root).raw())
+
+
 def check_clean_specialty(spark: SparkSession, input_root: str) -> DataFrame:
     return quality.check_clean_specialty(_pipeline(spark, input_root).clean())
 
@@ -301,6 +305,10 @@ def annual_trend_export(spark: SparkSession, input_root: str) -> DataFrame:
     return _write_annual_export(_pipeline(spark, input_root))
 
 
+def territory_segment_mix(spark: SparkSession, input_root: str) -> DataFrame:
+    return targets.territory_segment_mix(_pipeline(spark, input_root).final())
+
+
 def _kpis(p: ClaimsPipeline) -> DataFrame:
     return targets.business_kpis(p.raw(), p.clean(), p.final(), p.winback())
 

@@ -509,3 +509,18 @@ FROM annual a LEFT JOIN final f USING (npi)""",
     }
 )
 REFERENCE_SQL["run_all"] = REFERENCE_SQL["business_kpis"]
+
+REFERENCE_SQL["territory_segment_mix"] = _with(*_FINAL) + """
+SELECT territory, segment, prescribers, total_claims, CAST(spend AS DOUBLE) AS spend,
+       100.0 * CAST(spend AS DOUBLE) / CAST(sum(spend) OVER (PARTITION BY territory) AS DOUBLE)
+         AS pct_of_territory_spend
+FROM (SELECT territory, segment, CAST(count(*) AS BIGINT) AS prescribers,
+             CAST(sum(frequency) AS BIGINT) AS total_claims,
+             sum(CAST(volume AS DECIMAL(18,2))) AS spend
+      FROM final GROUP BY territory, segment)"""
+REFERENCE_SQL["late_arrival_profile"] = f"""
+SELECT year,
+       CAST(year(DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER)) - year
+            AS INTEGER) AS arrival_lag,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(total_claim_count) AS BIGINT) AS claims
+FROM partd_claims WHERE {VALID_LINE} GROUP BY ALL"""

@@ -49,6 +49,8 @@ BATCH_JOBS = [
     "annual_trend_export",
     "business_kpis",
     "run_all",
+    "territory_segment_mix",
+    "late_arrival_profile",
 ]
 
 
