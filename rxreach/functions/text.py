@@ -21,15 +21,7 @@ from pyspark.sql import functions as F
 # The Unicode White_Space property: ASCII controls TAB..CR, space, NEL,
 # no-break space, ogham space, en quad..hair space, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic
-# space. Written out so the same class works in Java and RE2 regexes.
-UNICODE_SPACE_CLASS = (
-    r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-STRIP_PATTERN = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
-
-# The same characters as a plain string, for a regex-free trim.
+# space.
 UNICODE_SPACES = "".join(
     chr(code)
     for code in [*range(0x0009, 0x000E), 0x0020, 0x0085, 0x00A0, 0x1680]

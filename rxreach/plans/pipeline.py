@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxreach.operators import cleaning, rollup, scoring, segments, trends, winback
 from rxreach.sources.readers import Lookups, TableLayout
@@ -170,7 +169,3 @@ class ClaimsPipeline:
             lambda: winback.build_winback(self.final(), self.lookups().specialty_factors),
         )
 
-
-def with_columns_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns, keeping the column order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

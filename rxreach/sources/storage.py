@@ -78,25 +78,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
-
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through the Hadoop file system."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_small_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
