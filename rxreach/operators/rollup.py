@@ -69,6 +69,19 @@ def prescriber_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def brand_claims(clean: DataFrame) -> DataFrame:
+    """(npi, brand_claims): claims on lines whose drug type is exactly 'brand'.
+
+    ``prescriber_rollup`` computes the same sum as a conditional aggregate in
+    its single pass; this standalone form is for callers that only need it.
+    """
+    return (
+        clean.where(F.col("drug_type") == BRAND)
+        .groupBy("npi")
+        .agg(F.sum("total_claim_count").cast("long").alias("brand_claims"))
+    )
+
+
 def annual_claims(clean: DataFrame) -> DataFrame:
     """Claims per (npi, year) with at least one clean line; no zero-filled years."""
     return clean.groupBy("npi", "year").agg(

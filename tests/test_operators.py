@@ -338,3 +338,27 @@ def test_lloyd_is_stable_and_ties_go_low(spark):
     assert fitted.assignment == {(1, 1, 1): 0, (2, 2, 2): 1, (4, 4, 4): 2}
     assert fitted.centers[3] == (20.0, 0.0, 0.0)
     assert fitted.inertia == 0.0
+
+
+def test_brand_claims_match_the_rollup(spark, lookups):
+    raw = raw_rows(
+        spark,
+        [
+            {"npi": 1, "drug_type": "brand", "total_claim_count": 5},
+            {"npi": 1, "drug_type": "Brand", "total_claim_count": 7},
+            {"npi": 1, "drug_type": "generic", "total_claim_count": 3},
+            {"npi": 2, "drug_type": "generic", "total_claim_count": 4},
+        ],
+    )
+    clean = cleaning.clean_claims(raw, lookups)
+    standalone = {r["npi"]: r["brand_claims"] for r in rollup.brand_claims(clean).collect()}
+    assert standalone == {1: 5}
+    folded = {r["npi"]: r["brand_claims"] for r in rollup.prescriber_rollup(clean).collect()}
+    assert folded == {1: 5, 2: 0}
+
+
+def test_union_of_target_lists_keeps_duplicates(spark):
+    a = spark.createDataFrame([(1, "West"), (2, "West")], "npi long, territory string")
+    b = spark.createDataFrame([("West", 2)], "territory string, npi long")
+    stacked = targets.union_target_lists([a, b])
+    assert sorted(r["npi"] for r in stacked.collect()) == [1, 2, 2]
