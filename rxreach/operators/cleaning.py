@@ -150,7 +150,9 @@ def clean_claims(raw: DataFrame, lookups: Lookups) -> DataFrame:
         F.col("nppes_provider_state").alias("state"),
         F.coalesce(F.col("_territory"), F.lit(DEFAULT_TERRITORY)).alias("territory"),
         specialty.alias("specialty"),
-        title_case(strip_unicode(F.col("drug_name"))).alias("drug_name"),
+        # White space is never a letter, so trimming commutes with title case:
+        # the clean name is the trimmed imputation key, computed once per line.
+        strip_unicode(F.col("_drug_key")).alias("drug_name"),
         F.col("drug_type"),
         F.col("year"),
         F.col("total_claim_count"),
@@ -234,8 +236,8 @@ def drug_name_audit(raw: DataFrame, lookups: Lookups) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.sum("total_claim_count").alias("claims"),
         )
-        .withColumn("clean_name", title_case(strip_unicode(F.col("raw_drug_name"))))
         .withColumn("_unstripped", title_case(F.col("raw_drug_name")))
+        .withColumn("clean_name", strip_unicode(F.col("_unstripped")))
     )
     catalog = lookups.drug_catalog.select(F.col("drug_name").alias("_catalog_name"))
     in_catalog = catalog.select(F.col("_catalog_name").alias("_in_name"), F.lit(True).alias("_in"))

@@ -97,3 +97,24 @@ def test_trend_missing_exactly_for_single_year(pipeline):
     ).count()
     assert bad == 0
     assert final.count() == pipeline.prescribers().count()
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    texts=st.lists(
+        st.text(
+            alphabet=st.sampled_from(list("aBcÉñß-/' 1\t  　xYz.")),
+            max_size=12,
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_trim_and_title_case_commute(spark, texts):
+    from rxreach.functions import strip_unicode, title_case
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select(
+        strip_unicode(title_case("s")).alias("a"), title_case(strip_unicode("s")).alias("b")
+    ).collect()
+    assert all(r["a"] == r["b"] for r in rows)
