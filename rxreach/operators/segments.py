@@ -150,10 +150,22 @@ def fit_fixed_start(points: DataFrame, rfm: DataFrame) -> Clustering:
 
 
 def fit_restarts(
-    points: DataFrame, k: int = K, seed: int = SEED, n_init: int = N_INIT, max_iter: int = MAX_ROUNDS
+    points: DataFrame,
+    k: int = K,
+    seed: int = SEED,
+    n_init: int = N_INIT,
+    max_iter: int = MAX_ROUNDS,
+    parallel_fits: int = 4,
 ) -> Clustering:
     """Spark ML k-means from ``n_init`` seeds on the weighted points, each refined
-    to a stable assignment; the lowest total squared distance wins (first on ties)."""
+    to a stable assignment; the lowest total squared distance wins, the
+    earliest seed on ties.
+
+    The fits are independent Spark jobs over at most 64 rows, so up to
+    ``parallel_fits`` of them are submitted at once from driver threads.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -162,22 +174,24 @@ def fit_restarts(
         points
     )
     features.cache()
-    best: Clustering | None = None
+
+    def fit(i: int) -> Clustering:
+        model = KMeans(
+            k=k, seed=seed + i, maxIter=max_iter, weightCol="weight", featuresCol="features"
+        ).fit(features)
+        centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+        return lloyd(pts, centers, max_iter)
+
     try:
-        for i in range(n_init):
-            model = KMeans(
-                k=k,
-                seed=seed + i,
-                maxIter=max_iter,
-                weightCol="weight",
-                featuresCol="features",
-            ).fit(features)
-            centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-            fitted = lloyd(pts, centers, max_iter)
-            if best is None or fitted.inertia < best.inertia:
-                best = fitted
+        features.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            fitted = list(pool.map(fit, range(n_init)))
     finally:
         features.unpersist()
+    best = fitted[0]
+    for candidate in fitted[1:]:
+        if candidate.inertia < best.inertia:
+            best = candidate
     return best
 
 
