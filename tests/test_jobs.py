@@ -1,4 +1,4 @@
-"""Job-level contracts that have no exact SQL: sketches, sampling, restarts, exports, resume."""
+"""Job-level behaviour without an exact SQL statement: sketches, sampling, restarts, exports, resume."""
 
 from __future__ import annotations
 
