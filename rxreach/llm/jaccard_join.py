@@ -102,11 +102,13 @@ class JaccardJoin:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = [np.zeros(0, np.uint64), *shingle_sets(batch["text"], words_each)]
-                shingle, times = np.unique(np.concatenate(sets), return_counts=True)
+                shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], words_each)])
+                shingles.sort()
+                ends = np.flatnonzero(np.append(shingles[1:] != shingles[:-1], np.ones(min(1, len(shingles)), bool)))
+                times = np.diff(ends, prepend=-1)
                 often = times > 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"]
+                    [pa.array(shingles[ends[often]].view(np.int64)), pa.array(times[often])], ["shingle", "times"]
                 )
 
         counted = texts.mapInArrow(count, "shingle long, times long").groupBy("shingle")

@@ -1,8 +1,8 @@
 """Document quality from attention over passages, learned from document labels alone.
 
 A document is a bag of passages of ``PASSAGE_WORDS`` words. Each passage is
-encoded from its hashed character runs; gated attention decides how much each
-passage counts, and the weighted passage representation gives the score. Only
+encoded from its hashed character runs and the share of words it repeats;
+gated attention decides how much each passage counts, and the weighted passage representation gives the score. Only
 whole documents carry labels, so encoder, attention and output are learned
 together. Every passage of a text is scored, however long it is; null and
 empty texts are a bag of one empty passage.
@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from rxreach.llm.labelled import Adam, labelled_sample, sigmoid
-from rxreach.llm.words import Text, singly, slices, text_of, words_of
+from rxreach.llm.words import Text, by_row, repeated, singly, slices, text_of, words_of
 
 PASSAGE_WORDS = 64
 BUCKETS = 256
 HIDDEN = 32
 SAMPLE_PER_CLASS = 1500
-EPOCHS = 12
+STEPS = 400
 BATCH = 128
+FEATURES = BUCKETS + 1
 
 
 def passages(text: Text) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character-run features of each passage, and each row's first passage.
+    """Features of each passage, and each row's first passage.
 
-    The features are square roots of shares, so every passage has length 1.
+    Square roots of the shares of hashed character runs, then the share of
+    words that the passage had before.
     """
     data, offsets = text
     words = words_of(text)
@@ -52,8 +54,14 @@ def passages(text: Text) -> tuple[np.ndarray, np.ndarray]:
         inside[offsets[1:] - 1] = inside[offsets[1:] - 2] = False
         slots = of * BUCKETS + bucket[starts[0] :]
         histogram = np.bincount(slots[inside[starts[0] : len(run)]], minlength=len(histogram))
-    features = histogram.reshape(-1, BUCKETS).astype(np.float32)
-    return np.sqrt(features / np.maximum(features.sum(1, keepdims=True), 1)), first
+    features = np.zeros((first[-1], FEATURES), np.float32)
+    runs = histogram.reshape(-1, BUCKETS)
+    features[:, :BUCKETS] = np.sqrt(runs / np.maximum(runs.sum(1, keepdims=True), 1))
+    holder = first[words.row] + place // PASSAGE_WORDS
+    _, later = repeated(by_row(words.hashes, holder))
+    length = np.maximum(np.bincount(holder, minlength=len(features)), 1)
+    features[:, BUCKETS] = np.bincount(holder[later], minlength=len(features)) / length
+    return features, first
 
 
 class AttentionModel:
@@ -61,9 +69,9 @@ class AttentionModel:
 
     def __init__(self, seed: int = 7):
         draw = np.random.default_rng(seed)
-        shape = {"encode": (BUCKETS, HIDDEN), "look": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN)}
+        shape = {"encode": (FEATURES, HIDDEN), "look": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN)}
         self.p = {k: draw.normal(0, 1 / np.sqrt(s[0]), s) for k, s in shape.items()}
-        self.p["encode"] *= np.sqrt(BUCKETS)
+        self.p["encode"] *= np.sqrt(FEATURES)
         self.p |= {"weigh": draw.normal(0, 0.1, HIDDEN), "out": draw.normal(0, 0.1, HIDDEN)}
         self.p |= {"centre": np.zeros(HIDDEN), "bias": np.zeros(1)}
 
@@ -98,17 +106,15 @@ class AttentionModel:
         }
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, seed: int = 7) -> None:
-        """Learn from labelled bags in shuffled batches."""
+        """Learn from labelled bags in random batches."""
         draw, steps = np.random.default_rng(seed), Adam(self.p, 0.01)
-        for _ in range(EPOCHS):
-            order = draw.permutation(len(bags))
-            for at in range(0, len(order), BATCH):
-                chosen = order[at : at + BATCH]
-                features = np.concatenate([bags[i] for i in chosen])
-                first = np.concatenate([[0], np.cumsum([len(bags[i]) for i in chosen])])
-                raw, held = self.forward(features, first)
-                error = weights[chosen] * (sigmoid(raw) - labels[chosen]) / weights[chosen].sum()
-                steps.step(self.gradient(features, held, error))
+        for _ in range(STEPS):
+            chosen = draw.choice(len(bags), min(BATCH, len(bags)), replace=False)
+            features = np.concatenate([bags[i] for i in chosen])
+            first = np.concatenate([[0], np.cumsum([len(bags[i]) for i in chosen])])
+            raw, held = self.forward(features, first)
+            error = weights[chosen] * (sigmoid(raw) - labels[chosen]) / weights[chosen].sum()
+            steps.step(self.gradient(features, held, error))
 
     def score(self, text: str | Column) -> Column:
         """Score from 0 to 1 of a text column; higher means label 1 is likelier."""
@@ -153,6 +159,6 @@ def train_attention(
     )
     model = AttentionModel()
     if rows.num_rows:
-        bags = [np.frombuffer(b.as_py(), "<f2").reshape(-1, BUCKETS).astype(np.float32) for b in rows["bag"]]
+        bags = [np.frombuffer(b.as_py(), "<f2").reshape(-1, FEATURES).astype(np.float32) for b in rows["bag"]]
         model.fit(bags, rows["label"].to_numpy(), rows["weight"].to_numpy())
     return model

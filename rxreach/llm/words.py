@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 
@@ -45,7 +45,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the rolling-hash base, and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
-        size = max(n, 1 << 20)
+        size = max(n, 5 << 18)
         for i, base in enumerate((_STEP, _STEP_INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
