@@ -42,7 +42,7 @@ FREQUENT_SHINGLES = 1 << 17
 FREQUENT_FROM = 8
 NEAR_SIZES = 32
 FILTER_BITS = 22
-BLOCK_DOCUMENTS = 2000
+BLOCK_DOCUMENTS = 1000
 CELL_DOCUMENTS = 128
 PIVOTS = 8
 
@@ -104,11 +104,9 @@ class JaccardJoin:
             for batch in batches:
                 shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], words_each)])
                 shingles.sort()
-                ends = np.flatnonzero(np.append(shingles[1:] != shingles[:-1], np.ones(min(1, len(shingles)), bool)))
-                times = np.diff(ends, prepend=-1)
-                often = times > 1
+                again, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[ends[often]].view(np.int64)), pa.array(times[often])], ["shingle", "times"]
+                    [pa.array(again.view(np.int64)), pa.array(times + 1)], ["shingle", "times"]
                 )
 
         counted = texts.mapInArrow(count, "shingle long, times long").groupBy("shingle")
@@ -276,10 +274,11 @@ def link_region(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
             holds = np.zeros((len(members), min(2048, len(used) - at)), np.float32)
             holds[local[chosen], place[chosen] - at] = 1
             both += holds @ holds.T
-        both = both.astype(np.int64)
-        sums = size[members][:, None] + size[members][None, :]
-        a, b = np.nonzero(np.triu(100 * both >= percent * (sums - both), 1))
-        found.append((members[a], members[b]))
+        for at in range(0, len(members), 256):
+            sums = (size[members[at : at + 256], None] + size[None, members]).astype(np.float64)
+            near = (100 + percent) * both[at : at + 256].astype(np.float64) >= percent * sums
+            a, b = np.nonzero(np.triu(near, at + 1))
+            found.append(spanning_links(members[at + a], members[b]))
 
     def split(members: np.ndarray) -> None:
         if len(members) <= CELL_DOCUMENTS:
