@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import base64
 import unicodedata
-from collections.abc import Callable
-from itertools import chain
+from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,10 @@ SPLIT_PATTERN = (
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B))
 )
-CACHED_PIECES = 1 << 18
+CACHED_WORDS = 1 << 18
 CACHED_CHARS = 64
+# A byte that UTF-8 never uses, and the character it becomes, which no piece contains.
+SEPARATOR, SEPARATOR_CHAR = b"\xff", "\n"
 
 
 def byte_characters() -> list[str]:
@@ -76,22 +78,6 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-class _Cache(dict):
-    """Ids by string, encoded on first use; bounded, and long strings are not kept."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, text: str) -> list[int]:
-        ids = self.encode(text)
-        if len(text) <= CACHED_CHARS:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[text] = ids
-        return ids
-
-
 class Codec:
     """Encodes texts to ids and decodes ids to bytes with a serialised model."""
 
@@ -101,13 +87,14 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.split_recent = pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated")
         self.settled = {chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) != "Cn"}
-        self.chars = byte_characters()
-        byte_of = {c: b for b, c in enumerate(self.chars)}
+        chars = byte_characters()
+        self.table = dict(enumerate(chars)) | {SEPARATOR[0]: SEPARATOR_CHAR}
+        byte_of = {c: b for b, c in enumerate(chars)}
         self.bytes = [
             bytes(byte_of[c] for c in self.model.id_to_piece(i)) for i in range(self.unknown)
         ]
-        self.pieces = _Cache(self.encode_piece)
-        self.words = _Cache(self.encode_part)
+        self.ids = {token: i for i, token in enumerate(self.bytes)}
+        self.words: dict[str, bytes] = {}
 
     def pretokens(self, text: str) -> list[str]:
         """Cut a text by the pattern.
@@ -121,28 +108,48 @@ class Codec:
             return self.split(text)
         return [piece for piece, _ in self.split_recent.pre_tokenize_str(text)]
 
-    def encode_piece(self, pretoken: str) -> list[int]:
-        piece = "".join(map(self.chars.__getitem__, pretoken.encode()))
-        whole = self.model.piece_to_id(piece)
-        return [whole] if whole != self.unknown else self.model.encode(piece)
-
-    def encode_part(self, part: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.pretokens(part))))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text.
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part of a text; pre-tokens that are no whole piece are merged in one call."""
+        cut = [
+            [part] if part[:1] == " " and part[1:].isalpha() else self.pretokens(part) for part in parts
+        ]
+        tokens = [pretoken.encode() for pretokens in cut for pretoken in pretokens]
+        whole = list(map(self.ids.get, tokens))
+        merged = SEPARATOR.join([token for token, i in zip(tokens, whole) if i is None])
+        merges = iter(self.model.encode(merged.decode("latin-1").translate(self.table)))
+        found, encoded = iter(whole), []
+        for pretokens in cut:
+            ids: list[int] = []
+            for i in islice(found, len(pretokens)):
+                if i is None:
+                    ids.extend(iter(merges.__next__, self.unknown))
+                else:
+                    ids.append(i)
+            encoded.append(array("I", ids).tobytes())
+        return encoded
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, 32-bit little-endian.
 
         No pre-token runs from other characters into white space, so a text
-        can be cut before a space that follows none, and the parts repeat.
+        can be cut before a space that follows none. The words so found
+        repeat, and their ids are kept, up to a bound.
         """
         if any(space + " " in text for space in WHITE_SPACE):
-            return np.array(self.encode_part(text), "<u4")
-        first, *rest = text.split(" ")
-        parts = [first, *map(" ".__add__, rest)]
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, parts)), "<u4")
+            return self.encode_parts([text])[0]
+        first, *words = text.split(" ")
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = list(set(words).difference(self.words))
+        self.words.update(zip(new, self.encode_parts([" " + word for word in new])))
+        ids = self.encode_parts([first])[0] + b"".join(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.words[word]
+        return ids
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _codecs: dict[tuple[int, str], Codec] = {}
@@ -170,16 +177,12 @@ class BpeColumns:
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
-            return pa.array(
-                (codec.encode(text.as_py() or "").tobytes() for text in texts), pa.binary()
-            )
+            return pa.array((codec.encode(text.as_py() or "") for text in texts), pa.binary())
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
-            return pa.array(
-                (codec.decode(np.frombuffer(i.as_py() or b"", "<u4")) for i in ids), pa.binary()
-            )
+            return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())
 
         self._encode, self._decode = encode, decode
 

@@ -67,7 +67,7 @@ def test_encoding_equals_tiktoken_and_decodes():
     peer = tiktoken.Encoding("peer", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for text in [*texts().values(), "it's  a\n\n b \n", "a՘b \U0003d000", "日本 語 123４"]:
         ids = codec.encode(text or "")
-        assert ids.tolist() == peer.encode_ordinary(text or "")
+        assert np.frombuffer(ids, "<u4").tolist() == peer.encode_ordinary(text or "")
         assert codec.decode(ids) == (text or "").encode()
 
 
