@@ -15,7 +15,7 @@ region too. The join descends in three steps:
 3. Within a region, documents go to the nearest of a few pivot documents, and
    also to each pivot not farther than that by twice the greatest link
    distance; cells are split again in the same way until they are small or
-   stop shrinking, and are then compared exactly.
+   splitting no longer saves comparisons, and are then compared exactly.
 
 Links are kept as few as needed to connect each group. Documents with equal
 sets are one node throughout (sets are told apart by a 64-bit hash).
@@ -299,7 +299,8 @@ def link_region(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
             nearest = np.minimum(nearest, distance[:, i])
             pivot = int(np.argmax(nearest))
         cells = [members[distance[:, i] <= nearest + reach] for i in range(PIVOTS)]
-        if max(map(len, cells)) > 0.7 * len(members):
+        # Splitting must at least halve the number of pairs, or all pairs are compared at once.
+        if 2 * sum(len(cell) ** 2 for cell in cells) > len(members) ** 2:
             return compare(members)
         for cell in cells:
             if len(cell) > 1:
