@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.sources.storage import checkpoint_root
@@ -14,6 +15,18 @@ from rxreach.sources.storage import checkpoint_root
 MAX_ROUNDS = 60
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python workers batches of at most ``rows`` rows, for jobs that run inside this block."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A few links with the same connected groups: each node to the least one of its group."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

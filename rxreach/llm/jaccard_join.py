@@ -27,6 +27,7 @@ null text, has an empty set and no links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxreach.llm.groups import connected_components, pair_blocks, spanning_links, whole_groups
+from rxreach.llm.groups import arrow_batches, connected_components, pair_blocks, spanning_links, whole_groups
 from rxreach.llm.words import LOWER_WORD_CODES, mix, ngrams, slices, text_of, words_of
 from rxreach.sources.storage import checkpoint_root
 
 FREQUENT_SHINGLES = 1 << 17
 FREQUENT_FROM = 8
+COUNTED_AT_ONCE = 3_000_000
+BATCH_ROWS = 1000
 NEAR_SIZES = 32
 FILTER_BITS = 22
 BLOCK_DOCUMENTS = 1000
@@ -101,8 +104,15 @@ class JaccardJoin:
         words_each = self.words_each
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], words_each)])
+            held, total = [np.zeros(0, np.uint64)], 0
+            for batch in chain(batches, [None]):
+                for shingles in shingle_sets(batch["text"], words_each) if batch else []:
+                    held.append(shingles)
+                    total += len(shingles)
+                if batch and total < COUNTED_AT_ONCE:
+                    continue
+                shingles = np.concatenate(held)
+                held, total = held[:1], 0
                 shingles.sort()
                 again, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -230,8 +240,9 @@ class JaccardJoin:
         """
         checkpoint_root(documents.sparkSession)
         texts = documents.where("text is not null").select("text")
-        regions = self.regions(self.first_shingles(texts, self.frequent_shingles(texts)))
-        groups = connected_components(self.links(texts, regions))
+        with arrow_batches(documents.sparkSession, BATCH_ROWS):
+            regions = self.regions(self.first_shingles(texts, self.frequent_shingles(texts)))
+            groups = connected_components(self.links(texts, regions))
         described = documents.drop("n_shingles", "component_id").withColumn("_set", self.sets()("text"))
         named = described.select("doc_id", F.col("_set.node").alias("node")).where("node is not null")
         least = (
