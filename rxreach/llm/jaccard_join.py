@@ -9,7 +9,9 @@ region too. The join descends in three steps:
    at distance 1, so with ``k`` > (1 - similarity) * n it is too far away to be
    linked. Documents therefore enter the region of each of these shingles;
    frequent shingles come last in the order, which keeps regions small.
-2. Documents of one region whose sizes and shingle places allow a link are
+2. Each set is also a point of 32 counts, its shingles by hash. Two points are
+   never farther apart than their sets differ, so pairs of one region whose
+   points, sizes or shingle places rule out a link are dropped; the others are
    joined into larger regions without overlap. Only these documents' full
    sets are moved. Very large regions are compared in pairs of blocks.
 3. Within a region, documents go to the nearest of a few pivot documents, and
@@ -43,7 +45,9 @@ FREQUENT_SHINGLES = 1 << 17
 FREQUENT_FROM = 8
 COUNTED_AT_ONCE = 3_000_000
 BATCH_ROWS = 1000
-NEAR_SIZES = 32
+NEAR_SIZES = 4096
+PAIRS_AT_ONCE = 500_000
+POINT = ["p0", "p1", "p2", "p3"]
 FILTER_BITS = 22
 BLOCK_DOCUMENTS = 1000
 CELL_DOCUMENTS = 128
@@ -134,7 +138,7 @@ class JaccardJoin:
             known, rank = held.value
             done: set[int] = set()
             for batch in batches:
-                rows: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []]
+                rows: list[list[np.ndarray]] = [[] for _ in range(4 + len(POINT))]
                 for shingles in shingle_sets(batch["text"], words_each):
                     size = len(shingles)
                     name = set_name(shingles) if size else 0
@@ -142,6 +146,8 @@ class JaccardJoin:
                         continue
                     done.add(name)
                     first = size - -(-percent * size // 100) + 1
+                    counts = np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=32)
+                    point = np.minimum(counts, 255).astype(np.uint8).view(np.int64)
                     if len(known):
                         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                         late = np.where(known[at] == shingles, rank[at], 0)
@@ -150,14 +156,26 @@ class JaccardJoin:
                     rows[1].append(np.full(first, name))
                     rows[2].append(np.full(first, size, np.int32))
                     rows[3].append(np.arange(first, dtype=np.int32))
+                    for column, part in zip(rows[4:], point):
+                        column.append(np.full(first, part))
                 if rows[2]:
                     columns = [np.concatenate(column) for column in rows]
                     columns[0] = columns[0].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in columns], ["shingle", "node", "size", "place"]
+                        [pa.array(c) for c in columns], ["shingle", "node", "size", "place", *POINT]
                     )
 
-        return texts.mapInArrow(emit, "shingle long, node long, size int, place int")
+        points = "".join(f", {part} long" for part in POINT)
+        return texts.mapInArrow(emit, "shingle long, node long, size int, place int" + points)
+
+    def may_link(self, size: np.ndarray, place: np.ndarray, point: np.ndarray, a: np.ndarray, b: np.ndarray):
+        """Which pairs of rows of one region can be similar enough."""
+        sums = size[a] + size[b]
+        shared = np.minimum(size[a] - place[a], size[b] - place[b])
+        near = (100 + self.percent) * shared >= self.percent * sums
+        apart = np.abs(point[a[near]].astype(np.int16) - point[b[near]]).sum(1)
+        near[near] = (100 + self.percent) * apart <= (100 - self.percent) * sums[near]
+        return near
 
     def regions(self, pivots: DataFrame) -> DataFrame:
         """``node, component``: every possible link lies within one component."""
@@ -167,20 +185,23 @@ class JaccardJoin:
             for table, first, _ in whole_groups(batches, ["shingle"], 200_000):
                 shingle, node = table["shingle"].to_numpy(), table["node"].to_numpy()
                 size, place = table["size"].to_numpy().astype(np.int64), table["place"].to_numpy()
-                left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                point = np.stack([table[part].to_numpy() for part in POINT], 1).view(np.uint8)
                 longest = int(np.diff(first).max())
+                links, waiting = (np.zeros(0, np.int64), np.zeros(0, np.int64)), []
+                a = np.arange(len(shingle))
                 for step in range(1, min(longest, NEAR_SIZES + 1)):
-                    a = np.flatnonzero(shingle[step:] == shingle[:-step])
-                    b = a + step
-                    shared = np.minimum(size[a] - place[a], size[b] - place[b])
-                    near = (100 + percent) * shared >= percent * (size[a] + size[b])
+                    a = a[a + step < len(shingle)]
+                    a = a[shingle[a] == shingle[a + step]]
+                    near = a[self.may_link(size, place, point, a, a + step)]
+                    waiting.append((node[near], node[near + step]))
                     if step == 1 and longest > NEAR_SIZES:
-                        # In a long region, neighbours by size stand in for pairs farther apart.
-                        many = np.repeat(np.diff(first), np.diff(first))[a] > NEAR_SIZES
-                        near |= many & (100 * size[a] >= percent * size[b])
-                    left.append(node[a[near]])
-                    right.append(node[b[near]])
-                a, b = spanning_links(np.concatenate(left), np.concatenate(right))
+                        # In a very long region, neighbours by size stand in for pairs farther apart.
+                        many = a[np.repeat(np.diff(first), np.diff(first))[a] > NEAR_SIZES]
+                        many = many[percent * size[many + 1] <= 100 * size[many]]
+                        waiting.append((node[many], node[many + 1]))
+                    if sum(len(pair[0]) for pair in waiting) > PAIRS_AT_ONCE:
+                        links, waiting = spanning_links(*map(np.concatenate, zip(links, *waiting))), []
+                a, b = spanning_links(*map(np.concatenate, zip(links, *waiting)))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         ordered = pivots.repartition("shingle").sortWithinPartitions("shingle", "size", "node")
