@@ -49,7 +49,7 @@ NEAR_SIZES = 4096
 PAIRS_AT_ONCE = 500_000
 POINT = ["p0", "p1", "p2", "p3"]
 FILTER_BITS = 22
-BLOCK_DOCUMENTS = 1000
+BLOCK_DOCUMENTS = 500
 CELL_DOCUMENTS = 128
 PIVOTS = 8
 
