@@ -4,7 +4,6 @@ from rxreach.sources.readers import (
     Lookups,
     SchemaMismatchError,
     TableLayout,
-    broadcast_if_small,
     check_schema,
     read_lookups,
     read_raw_claims,
@@ -18,7 +17,6 @@ __all__ = [
     "RAW_CLAIMS_SCHEMA",
     "SchemaMismatchError",
     "TableLayout",
-    "broadcast_if_small",
     "check_schema",
     "checkpoint_root",
     "new_work_dir",

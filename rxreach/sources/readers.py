@@ -70,27 +70,7 @@ def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> Data
 
 def read_raw_claims(spark: SparkSession, path: str) -> DataFrame:
     """The raw claim feed, every line as delivered, under the declared schema."""
-    return spread_over_cores(read_checked(spark, path, RAW_CLAIMS_SCHEMA))
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A feed of many files already has far more splits than cores and is left
-    as it is (no shuffle); a single small file with one row group would
-    otherwise clean, roll up and write in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the table has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return read_checked(spark, path, RAW_CLAIMS_SCHEMA)
 
 
 @dataclass(frozen=True)

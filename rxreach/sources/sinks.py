@@ -32,13 +32,24 @@ def csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a CSV with a header; NULL becomes an empty field.
 
+    Text keeps its leading and trailing spaces, and a quote inside a field is
+    doubled, as spreadsheets and BI tools expect.
+
     ``single_file`` is only for reports whose row count is bounded by the
     lookups (territories, segments, a top-k), never for prescriber-level data.
     """
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_text_report(spark: SparkSession, lines: list[str], path: str) -> None:
