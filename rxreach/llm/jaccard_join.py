@@ -49,7 +49,7 @@ NEAR_SIZES = 4096
 PAIRS_AT_ONCE = 500_000
 POINT = ["p0", "p1", "p2", "p3"]
 FILTER_BITS = 22
-BLOCK_DOCUMENTS = 500
+BLOCK_DOCUMENTS = 300
 CELL_DOCUMENTS = 128
 PIVOTS = 8
 
@@ -287,10 +287,10 @@ class JaccardJoin:
 def link_region(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same sets as all pairs with enough similarity do."""
     size = np.array([len(s) for s in sets], np.int64)
-    row = np.repeat(np.arange(len(sets)), size)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), size)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[column] > 1
-    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    row, column = row[shared], (np.cumsum(times > 1, dtype=np.int32) - 1)[column[shared]]
     first = np.searchsorted(row, np.arange(len(sets) + 1))
     reach = 2 * (1 - percent / 100) + 1e-9
     found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -301,8 +301,10 @@ def link_region(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         used, place = np.unique(column[entries], return_inverse=True)
         both = np.zeros((len(members), len(members)), np.float32)
         by_column = np.argsort(place, kind="stable")
+        local, place = local[by_column], place[by_column]
+        del entries, by_column
         for at in range(0, len(used), 2048):
-            chosen = by_column[slice(*np.searchsorted(place[by_column], [at, at + 2048]))]
+            chosen = slice(*np.searchsorted(place, [at, at + 2048]))
             holds = np.zeros((len(members), min(2048, len(used) - at)), np.float32)
             holds[local[chosen], place[chosen] - at] = 1
             both += holds @ holds.T
