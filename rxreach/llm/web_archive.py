@@ -250,7 +250,8 @@ def index_archives(archives: DataFrame, folder: str, bounds: list[tuple[str, str
                 merged = merged.add_column(0, "place", place).add_column(0, "key_range", key_range)
                 yield from merged.combine_chunks().to_batches()
 
-    pieces = archives.repartition("archive").mapInArrow(sort_runs, "key_range int, run string, captures binary")
+    # A given number of tasks: names are so small that they would otherwise be put into one.
+    pieces = archives.repartition(max(1, archives.count())).mapInArrow(sort_runs, "key_range int, run string, captures binary")
     return (
         pieces.repartition("key_range")
         .sortWithinPartitions("key_range", "run")
@@ -271,9 +272,11 @@ def _pack(captures: list[dict]) -> bytes:
 
 
 def range_bounds(pages: DataFrame, ranges: int) -> list[tuple[str, str, int]]:
-    """Keys that cut the captures into nearly equal ranges, from at most ``SAMPLED_KEYS`` of them."""
+    """Keys that cut the captures into nearly equal ranges, from a hash sample of about ``SAMPLED_KEYS``."""
+    every = max(1, pages.count() // SAMPLED_KEYS)
     keys = ["url", F.date_format(F.to_utc_timestamp("captured_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "page_id"]
-    sample = pages.select(*keys).orderBy(F.xxhash64("page_id", "url")).limit(SAMPLED_KEYS).collect()
+    sample = pages.select(*keys).where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0)
+    sample = sample.limit(4 * SAMPLED_KEYS).collect()
     found = sorted((url_key(url or ""), at or "", page_id or 0) for url, at, page_id in sample)
     return [found[i * len(found) // ranges] for i in range(1, ranges)] if found else []
 
