@@ -52,13 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (32-bit little-endian), checked by decoding them again."""
     bpe = BpeColumns(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), bpe.encode("text").alias("ids"))
+    text = F.coalesce("text", F.lit(""))
+    encoded = docs.select("doc_id", "source", text.alias("text"), bpe.round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (bpe.decode("ids") == F.col("text").cast("binary")).alias("decodes"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        "tokens.ids",
+        (F.col("tokens.decoded") == F.col("text").cast("binary")).alias("decodes"),
     )
 
 

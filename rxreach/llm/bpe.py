@@ -15,9 +15,10 @@ per text, 32-bit little-endian, the layout of token shard files.
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 from array import array
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,16 @@ def byte_characters() -> list[str]:
     return [table[b] for b in range(256)]
 
 
+def unassigned_character() -> re.Pattern:
+    """Matches a character that Python's own Unicode tables do not assign yet."""
+    ranges = []
+    for assigned, run in groupby(range(0x110000), lambda c: unicodedata.category(chr(c)) != "Cn"):
+        if assigned:
+            first, *rest = run
+            ranges.append(f"\\U{first:08x}-\\U{(rest or [first])[-1]:08x}")
+    return re.compile(f"[^{''.join(ranges)}]")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: one base64 byte string and its rank per line."""
     with open(path, "rb") as lines:
@@ -86,7 +97,7 @@ class Codec:
         self.unknown = self.model.unk_id()
         self.split = regex.compile(pattern).findall
         self.split_recent = pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated")
-        self.settled = {chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) != "Cn"}
+        self.find_recent = unassigned_character().search
         chars = byte_characters()
         self.table = dict(enumerate(chars)) | {SEPARATOR[0]: SEPARATOR_CHAR}
         byte_of = {c: b for b, c in enumerate(chars)}
@@ -104,7 +115,7 @@ class Codec:
         Python's own tables do not assign yet go through the tokenizers
         library, whose tables agree with theirs.
         """
-        if text.isascii() or self.settled.issuperset(text):
+        if text.isascii() or not self.find_recent(text):
             return self.split(text)
         return [piece for piece, _ in self.split_recent.pre_tokenize_str(text)]
 
@@ -179,12 +190,19 @@ class BpeColumns:
             codec = _codec(model, pattern)
             return pa.array((codec.encode(text.as_py() or "") for text in texts), pa.binary())
 
+        @F.arrow_udf("ids binary, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            codec = _codec(model, pattern)
+            ids = [codec.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array(map(codec.decode, ids), pa.binary())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
             return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: str | Column) -> Column:
         """Token ids of a text column as binary, 32-bit little-endian."""
@@ -193,3 +211,7 @@ class BpeColumns:
     def decode(self, ids: str | Column) -> Column:
         """The bytes that encoded ids stand for."""
         return self._decode(ids)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """``ids`` of a text and the bytes ``decoded`` from them, by one Python worker per task."""
+        return self._round_trip(text)

@@ -37,12 +37,12 @@ def token_digests(spark: SparkSession, folder: str, ranks_path: str | None = Non
 
 def bpe_digests(documents: DataFrame, bpe: BpeColumns) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of documents."""
-    encoded = documents.select("doc_id", bpe.encode("text").alias("ids"))
+    encoded = documents.select("doc_id", bpe.round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
