@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from rxreach.functions import round_half_even
 from rxreach.operators.ranking import ordinal_rank, quartile_score, rank_partitions
 
-# Recency score per last active service year; any other year scores 1.
-RECENCY_SCORES = {2019: 1, 2020: 2, 2021: 3, 2022: 4}
+# The latest service year of the standard run.
+AS_OF_YEAR = 2022
 # Weights of the recency, frequency and volume scores in the weighted score.
 RFM_WEIGHTS = (0.25, 0.35, 0.40)
 SCORE_COLUMNS = ("R_score", "F_score", "V_score")
 NORM_COLUMNS = ("R_norm", "F_norm", "V_norm")
 
 
-def recency_score(year: Column, scores: dict[int, int] = RECENCY_SCORES) -> Column:
-    expr = None
+def recency_scores(as_of: int = AS_OF_YEAR) -> dict[int, int]:
+    """Score per last active service year, 4 for ``as_of`` itself; years not listed score 1."""
+    return {as_of - gap: 4 - gap for gap in range(4)}
+
+
+def recency_score(year: Column, as_of: int = AS_OF_YEAR) -> Column:
+    scores, expr = recency_scores(as_of), None
     for y, s in scores.items():
         expr = F.when(year == y, F.lit(s)) if expr is None else expr.when(year == y, F.lit(s))
     return expr.otherwise(F.lit(1)).cast("int")
@@ -69,14 +74,14 @@ def standardize(value: Column, mean: float, std: float) -> Column:
 
 
 def build_rfm(
-    rollup: DataFrame, ranks: DataFrame | None = None, n: int | None = None
+    rollup: DataFrame, ranks: DataFrame | None = None, n: int | None = None, as_of: int = AS_OF_YEAR
 ) -> DataFrame:
     """Rollup plus R/F/V scores, weighted score and standardised scores."""
     n = rollup.count() if n is None else n
     ranks = prescriber_ranks(rollup, n) if ranks is None else ranks
     scores = quartile_scores(ranks, n)
     scored = rollup.join(scores, "npi").withColumn(
-        "R_score", recency_score(F.col("recency_year"))
+        "R_score", recency_score(F.col("recency_year"), as_of)
     )
     scored = scored.withColumn(
         "RFM_score", rfm_score(F.col("R_score"), F.col("F_score"), F.col("V_score"))

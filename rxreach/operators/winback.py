@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.functions import round_half_even
+from rxreach.operators.scoring import AS_OF_YEAR
 
-AS_OF_YEAR = 2022
 # Base recovery rate by years since last activity: <= 2, exactly 3, more.
 BASE_RATES = (0.28, 0.20, 0.14)
 DEFAULT_FACTOR = 0.90

@@ -3,12 +3,14 @@
 Every stage is written as a Parquet table under one output folder and read
 back, which cuts lineage (later stages never recompute earlier ones) and lets
 a stopped run resume from the last complete stage. A stage counts as
-complete only when Spark's ``_SUCCESS`` marker exists, so a half-written
-table is rebuilt rather than trusted.
+complete only when Spark's ``_SUCCESS`` marker exists and the note beside it
+names the same input files and settings, so a half-written table, or one left
+by a run on other input, is rebuilt rather than trusted.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,11 @@ from rxreach.operators import cleaning, rollup, scoring, segments, trends, winba
 from rxreach.sources.readers import Lookups, TableLayout
 from rxreach.sources.schemas import FINAL_COLUMNS, RFM_COLUMNS
 from rxreach.sources.sinks import write_parquet
-from rxreach.sources.storage import is_complete_table, new_work_dir
+from rxreach.sources.storage import fingerprint, is_complete_table, new_work_dir, read_note, write_note
 
 FIXED_START = "fixed_start"
 RESTARTS = "restarts"
+INPUT_TABLES = ["partd_claims", "specialty_aliases", "drug_catalog", "state_territories", "specialty_factors"]
 
 
 class ClaimsPipeline:
@@ -29,7 +32,9 @@ class ClaimsPipeline:
     ``input_root`` holds ``partd_claims.parquet`` and the four lookup tables.
     ``out_dir`` receives the stage tables (a fresh folder under the session's
     checkpoint directory when omitted). With ``resume`` a complete stage
-    table already in ``out_dir`` is reused instead of rebuilt.
+    table already in ``out_dir`` is reused instead of rebuilt, if it was made
+    from the same input files with the same settings. ``as_of`` is the latest
+    service year, from which recency and win-back gaps are counted.
     ``segmentation`` picks the clustering behind every segment-based output:
     ``fixed_start`` (deterministic, reproducible) or ``restarts`` (seeded
     Spark ML k-means restarts, lowest total squared distance kept).
@@ -42,6 +47,7 @@ class ClaimsPipeline:
         out_dir: str | None = None,
         resume: bool = False,
         segmentation: str = FIXED_START,
+        as_of: int = scoring.AS_OF_YEAR,
     ) -> None:
         if segmentation not in (FIXED_START, RESTARTS):
             raise ValueError(f"unknown segmentation {segmentation!r}")
@@ -50,6 +56,7 @@ class ClaimsPipeline:
         self.out_dir = (out_dir or new_work_dir(spark, "rxreach-run")).rstrip("/")
         self.resume = resume
         self.segmentation = segmentation
+        self.as_of = as_of
         self._memo: dict[str, object] = {}
 
     # -- plumbing ---------------------------------------------------------
@@ -61,15 +68,31 @@ class ClaimsPipeline:
             self._memo[name] = build()
         return self._memo[name]
 
+    def origin(self) -> str:
+        """The input files and settings that this run's stages are made from."""
+
+        def describe() -> str:
+            inputs = {t: fingerprint(self.spark, self.tables.path(t)) for t in INPUT_TABLES}
+            root = self.tables.root.rstrip("/")
+            return json.dumps([root, inputs, self.segmentation, self.as_of])
+
+        return self._once("origin", describe)
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` as table ``name`` (unless resumable) and read it back."""
 
         def make() -> DataFrame:
-            target = self.path(name)
-            if self.resume and is_complete_table(self.spark, target):
+            target, note = self.path(name), self.path(f"origins/{name}.json")
+            if (
+                self.resume
+                and is_complete_table(self.spark, target)
+                and read_note(self.spark, note) == self.origin()
+            ):
                 return self.spark.read.parquet(target)
             df = build()
+            write_note(self.spark, note, "unfinished")
             write_parquet(df, target)
+            write_note(self.spark, note, self.origin())
             return self.spark.read.schema(df.schema).parquet(target)
 
         return self._once(f"stage:{name}", make)
@@ -86,6 +109,15 @@ class ClaimsPipeline:
         """Clean claim lines."""
         return self.stage("clean", lambda: cleaning.clean_claims(self.raw(), self.lookups()))
 
+    def clean_lines(self) -> DataFrame:
+        """The clean table if this run has written it, else the lines cleaned as they are read.
+
+        An aggregate then scans only the columns it needs.
+        """
+        if "stage:clean" in self._memo:
+            return self.clean()
+        return cleaning.clean_claims(self.raw(), self.lookups())
+
     def funnel(self) -> DataFrame:
         """Per-rule drop counts of the cleaning, written beside the clean table."""
         return self.stage("cleaning_funnel", lambda: cleaning.cleaning_funnel(self.raw()))
@@ -95,7 +127,7 @@ class ClaimsPipeline:
 
     def rollup(self) -> DataFrame:
         """Per-prescriber rollup, with the exact decimal spend kept for ranking."""
-        return self.stage("rollup", lambda: rollup.prescriber_rollup(self.clean()))
+        return self.stage("rollup", lambda: rollup.prescriber_rollup(self.clean_lines()))
 
     def prescriber_count(self) -> int:
         return self._once("prescriber_count", lambda: self.rollup().count())
@@ -110,7 +142,7 @@ class ClaimsPipeline:
         return self.stage(
             "prescribers",
             lambda: scoring.build_rfm(
-                self.rollup(), self.ranks(), self.prescriber_count()
+                self.rollup(), self.ranks(), self.prescriber_count(), self.as_of
             ).select(*RFM_COLUMNS),
         )
 
@@ -149,7 +181,7 @@ class ClaimsPipeline:
         )
 
     def annual(self) -> DataFrame:
-        return self.stage("annual", lambda: rollup.annual_claims(self.clean()))
+        return self.stage("annual", lambda: rollup.annual_claims(self.clean_lines()))
 
     def trends(self) -> DataFrame:
         return self.stage("trends", lambda: trends.yoy_trend(self.annual()))
@@ -166,6 +198,6 @@ class ClaimsPipeline:
     def winback(self) -> DataFrame:
         return self.stage(
             "winback",
-            lambda: winback.build_winback(self.final(), self.lookups().specialty_factors),
+            lambda: winback.build_winback(self.final(), self.lookups().specialty_factors, self.as_of),
         )
 

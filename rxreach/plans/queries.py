@@ -1,9 +1,11 @@
 """Named jobs over a folder of input tables, each returning its result DataFrame.
 
 Every function takes a ``SparkSession`` and the folder that holds
-``partd_claims.parquet`` and the lookup tables, runs the stages it needs in a
-fresh output folder under the session's checkpoint directory, writes the
-tables and files its job is responsible for, and returns the result.
+``partd_claims.parquet`` and the lookup tables, runs the stages it needs,
+writes the tables and files its job is responsible for, and returns the
+result. Jobs that write take ``out_dir``, where their tables replace those of
+an earlier call; without it they use a fresh folder under the session's
+checkpoint directory.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def _pipeline(spark: SparkSession, input_root: str, **kwargs) -> ClaimsPipeline:
     from rxreach.plans.pipeline import FIXED_START
 
     shared = _shared.get((input_root, kwargs.get("segmentation", FIXED_START)))
-    if shared is not None and shared.spark is spark:
+    if shared is not None and shared.spark is spark and not kwargs.get("out_dir"):
         return shared
     return ClaimsPipeline(spark, input_root, **kwargs)
 
@@ -61,16 +63,16 @@ def ingest_raw_claims(spark: SparkSession, input_root: str) -> DataFrame:
     return _pipeline(spark, input_root).raw()
 
 
-def clean_claims(spark: SparkSession, input_root: str) -> DataFrame:
+def clean_claims(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean claims table and its per-rule drop counts; return the table."""
-    p = _pipeline(spark, input_root)
+    p = _pipeline(spark, input_root, out_dir=out_dir)
     p.funnel()
     return p.clean()
 
 
-def rejected_claims(spark: SparkSession, input_root: str) -> DataFrame:
+def rejected_claims(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantine table of dropped lines, tagged with the first failed rule."""
-    return _pipeline(spark, input_root).rejected()
+    return _pipeline(spark, input_root, out_dir=out_dir).rejected()
 
 
 def raw_profile(spark: SparkSession, input_root: str) -> DataFrame:
@@ -82,7 +84,7 @@ def cleaning_funnel(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def clean_profile(spark: SparkSession, input_root: str) -> DataFrame:
-    return cleaning.clean_profile(_pipeline(spark, input_root).clean())
+    return cleaning.clean_profile(_pipeline(spark, input_root).clean_lines())
 
 
 def specialty_normalization_audit(spark: SparkSession, input_root: str) -> DataFrame:
@@ -105,7 +107,7 @@ def late_arrival_profile(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def check_clean_specialty(spark: SparkSession, input_root: str) -> DataFrame:
-    return quality.check_clean_specialty(_pipeline(spark, input_root).clean())
+    return quality.check_clean_specialty(_pipeline(spark, input_root).clean_lines())
 
 
 # -- prescribers and scores ------------------------------------------------
@@ -128,9 +130,9 @@ def quartile_scores(spark: SparkSession, input_root: str) -> DataFrame:
     return score(p.ranks(), p.prescriber_count())
 
 
-def build_prescriber_rfm(spark: SparkSession, input_root: str) -> DataFrame:
+def build_prescriber_rfm(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the prescriber table, replacing any previous one; return it."""
-    return _pipeline(spark, input_root).prescribers()
+    return _pipeline(spark, input_root, out_dir=out_dir).prescribers()
 
 
 def check_rfm_invariants(spark: SparkSession, input_root: str) -> DataFrame:
@@ -147,18 +149,18 @@ def _report_with_csv(p: ClaimsPipeline, name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def top_states(spark: SparkSession, input_root: str) -> DataFrame:
-    p = _pipeline(spark, input_root)
+def top_states(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    p = _pipeline(spark, input_root, out_dir=out_dir)
     return _report_with_csv(p, "top_states", reports.top_states(p.prescribers()))
 
 
-def brand_generic_share(spark: SparkSession, input_root: str) -> DataFrame:
-    p = _pipeline(spark, input_root)
-    return _report_with_csv(p, "brand_generic_share", reports.brand_generic_share(p.clean()))
+def brand_generic_share(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    p = _pipeline(spark, input_root, out_dir=out_dir)
+    return _report_with_csv(p, "brand_generic_share", reports.brand_generic_share(p.clean_lines()))
 
 
-def specialty_by_territory(spark: SparkSession, input_root: str) -> DataFrame:
-    p = _pipeline(spark, input_root)
+def specialty_by_territory(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    p = _pipeline(spark, input_root, out_dir=out_dir)
     return _report_with_csv(
         p, "specialty_by_territory", reports.specialty_by_territory(p.prescribers())
     )
@@ -168,9 +170,9 @@ def top_lapsed_prescribers(spark: SparkSession, input_root: str) -> DataFrame:
     return reports.top_lapsed_prescribers(_pipeline(spark, input_root).prescribers())
 
 
-def run_sql_reports(spark: SparkSession, input_root: str) -> DataFrame:
+def run_sql_reports(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Run the five SQL reports over views, write three as CSV; return (report, rows)."""
-    p = _pipeline(spark, input_root)
+    p = _pipeline(spark, input_root, out_dir=out_dir)
     results = reports.run_sql_reports(p.clean(), p.prescribers())
     summaries = []
     for name, df in results.items():
@@ -188,9 +190,9 @@ def run_sql_reports(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 # -- segments --------------------------------------------------------------
-def segment_prescribers(spark: SparkSession, input_root: str) -> DataFrame:
+def segment_prescribers(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Seeded k-means restarts; write the segmented prescriber table; return it."""
-    p = _pipeline(spark, input_root, segmentation=RESTARTS)
+    p = _pipeline(spark, input_root, out_dir=out_dir, segmentation=RESTARTS)
     return p.segmented().select(
         "npi", "R_norm", "F_norm", "V_norm", "RFM_score", "cluster", "segment"
     )
@@ -250,9 +252,9 @@ def prescriber_yoy_trend(spark: SparkSession, input_root: str) -> DataFrame:
     return _pipeline(spark, input_root).trends()
 
 
-def build_trends(spark: SparkSession, input_root: str) -> DataFrame:
+def build_trends(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the final prescriber table; return it."""
-    return _pipeline(spark, input_root).final()
+    return _pipeline(spark, input_root, out_dir=out_dir).final()
 
 
 def trend_distribution(spark: SparkSession, input_root: str) -> DataFrame:
@@ -264,9 +266,9 @@ def check_trend_invariants(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 # -- win-back --------------------------------------------------------------
-def build_winback(spark: SparkSession, input_root: str) -> DataFrame:
+def build_winback(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the win-back table; return it."""
-    return _pipeline(spark, input_root).winback()
+    return _pipeline(spark, input_root, out_dir=out_dir).winback()
 
 
 def winback_summary(spark: SparkSession, input_root: str) -> DataFrame:
@@ -280,9 +282,9 @@ def _write_ranked(p: ClaimsPipeline) -> DataFrame:
     return ranked
 
 
-def ranked_targets(spark: SparkSession, input_root: str) -> DataFrame:
+def ranked_targets(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the call list as one sorted CSV; return it."""
-    return _write_ranked(_pipeline(spark, input_root))
+    return _write_ranked(_pipeline(spark, input_root, out_dir=out_dir))
 
 
 def _write_prescriber_export(p: ClaimsPipeline) -> DataFrame:
@@ -291,8 +293,8 @@ def _write_prescriber_export(p: ClaimsPipeline) -> DataFrame:
     return export
 
 
-def prescriber_export(spark: SparkSession, input_root: str) -> DataFrame:
-    return _write_prescriber_export(_pipeline(spark, input_root))
+def prescriber_export(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    return _write_prescriber_export(_pipeline(spark, input_root, out_dir=out_dir))
 
 
 def _write_annual_export(p: ClaimsPipeline) -> DataFrame:
@@ -301,8 +303,8 @@ def _write_annual_export(p: ClaimsPipeline) -> DataFrame:
     return export
 
 
-def annual_trend_export(spark: SparkSession, input_root: str) -> DataFrame:
-    return _write_annual_export(_pipeline(spark, input_root))
+def annual_trend_export(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    return _write_annual_export(_pipeline(spark, input_root, out_dir=out_dir))
 
 
 def territory_segment_mix(spark: SparkSession, input_root: str) -> DataFrame:
@@ -320,9 +322,9 @@ def _write_kpis(p: ClaimsPipeline) -> DataFrame:
     return kpis
 
 
-def business_kpis(spark: SparkSession, input_root: str) -> DataFrame:
+def business_kpis(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Compute the headline figures and write the text summary; return the row."""
-    return _write_kpis(_pipeline(spark, input_root))
+    return _write_kpis(_pipeline(spark, input_root, out_dir=out_dir))
 
 
 def export_targets_from(p: ClaimsPipeline) -> DataFrame:
@@ -345,13 +347,13 @@ def export_targets_from(p: ClaimsPipeline) -> DataFrame:
     return out
 
 
-def export_targets(spark: SparkSession, input_root: str) -> DataFrame:
-    return export_targets_from(_pipeline(spark, input_root))
+def export_targets(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    return export_targets_from(_pipeline(spark, input_root, out_dir=out_dir))
 
 
 # -- approximate -----------------------------------------------------------
 def approx_distinct_prescribers(spark: SparkSession, input_root: str) -> DataFrame:
-    return approx.approx_distinct_prescribers(_pipeline(spark, input_root).clean())
+    return approx.approx_distinct_prescribers(_pipeline(spark, input_root).clean_lines())
 
 
 def approx_quartile_cutoffs(spark: SparkSession, input_root: str) -> DataFrame:
@@ -379,5 +381,5 @@ def run_all_into(p: ClaimsPipeline) -> DataFrame:
     return p.spark.read.parquet(p.path("business_kpis"))
 
 
-def run_all(spark: SparkSession, input_root: str) -> DataFrame:
-    return run_all_into(_pipeline(spark, input_root))
+def run_all(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    return run_all_into(_pipeline(spark, input_root, out_dir=out_dir))

@@ -1,8 +1,8 @@
 """Readers for the raw claim feed and the lookup tables.
 
 The raw feed is read under a declared schema. Before any row is used, the
-schema stored in every file is merged and compared with the declared one: a
-missing, extra or retyped column fails the run instead of being coerced.
+schema stored in each file is compared with the declared one: a missing,
+extra or retyped column in any file fails the run instead of being coerced.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxreach.sources.storage import fingerprint
+from rxreach.sources.storage import fingerprint, parquet_layouts
 from rxreach.sources.schemas import (
     DRUG_CATALOG_SCHEMA,
     RAW_CLAIMS_SCHEMA,
@@ -41,27 +41,23 @@ _verified: dict[tuple[str, str, str], tuple] = {}
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Fail unless the merged schema of all files at ``path`` equals ``declared``.
+    """Fail unless every file at ``path`` has the columns and types ``declared``.
 
-    Footers are read by one distributed job (``mergeSchema``), so every file
-    is checked, not only the first one Spark would sample. A path whose files
-    have not changed since they were checked in this application is not read
-    again. Returns the table read under the verified schema.
+    Only footers are read, and files with equal footers are compared once. A
+    path whose files have not changed since they were checked in this
+    application is not checked again. Returns the table under ``declared``.
     """
     key = (spark.sparkContext.applicationId, path, declared.json())
     current = fingerprint(spark, path)
+    table = spark.read.schema(declared).parquet(path)
     if _verified.get(key) == current:
-        return spark.read.schema(declared).parquet(path)
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as exc:  # conflicting types across files
-        raise SchemaMismatchError(f"{path}: files disagree on column types: {exc}") from exc
-    if _shape(found.schema) != _shape(declared):
-        raise SchemaMismatchError(
-            f"{path}: expected columns {_shape(declared)}, found {_shape(found.schema)}"
-        )
+        return table
+    for file in parquet_layouts(spark, table.inputFiles()).values():
+        found = _shape(spark.read.parquet(file).schema)
+        if found != _shape(declared):
+            raise SchemaMismatchError(f"{file}: expected columns {_shape(declared)}, found {found}")
     _verified[key] = current
-    return found
+    return table
 
 
 def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

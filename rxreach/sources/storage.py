@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 
+# Parquet footers read at the same time when a feed's files are checked.
+FOOTERS_AT_ONCE = 32
+
+
 class MissingCheckpointDirError(RuntimeError):
     """A cluster session must name shared storage in ``spark.checkpoint.dir``."""
 
@@ -61,6 +66,40 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int, int]:
     )
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as one file, replacing an earlier one."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text stored at ``path``, or None."""
+    if not path_exists(spark, path):
+        return None
+    return "\n".join(r["value"] for r in spark.read.text(path).collect())
+
+
+def parquet_layouts(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """One example file for each column layout that the Parquet footers of ``files`` declare."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def layout(file: str) -> tuple[str, str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString(), path.toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(pool.map(layout, files))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

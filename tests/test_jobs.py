@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
-from conftest import data_dir
+from conftest import TABLES, data_dir
 from rxreach.operators import segments
 from rxreach.plans import queries
 from rxreach.plans.pipeline import RESTARTS, ClaimsPipeline
@@ -96,6 +96,61 @@ def test_mismatching_raw_file_is_refused(spark, scratch):
         read_raw_claims(spark, missing)
 
 
+@pytest.mark.parametrize("short_first", [True, False])
+def test_one_short_file_among_good_ones_is_refused(spark, scratch, short_first):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/partd_claims.parquet")
+    parts = [raw.drop("bene_count"), raw] if short_first else [raw, raw.drop("bene_count")]
+    for number, part in enumerate(parts):
+        part.limit(10).write.parquet(f"{scratch}/part-{number}")
+        for name in os.listdir(f"{scratch}/part-{number}"):
+            if name.endswith(".parquet"):
+                os.makedirs(f"{scratch}/feed", exist_ok=True)
+                os.link(f"{scratch}/part-{number}/{name}", f"{scratch}/feed/{number}-{name}")
+    with pytest.raises(SchemaMismatchError):
+        read_raw_claims(spark, f"{scratch}/feed")
+
+
+def copy_tables(spark, target: str, change) -> str:
+    """The smallest data set with its claim lines changed."""
+    for name in TABLES:
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (change(table) if name == "partd_claims" else table).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def test_resume_rebuilds_stages_of_other_input_or_settings(spark, scratch):
+    folder = copy_tables(spark, f"{scratch}/in", lambda raw: raw)
+    everyone = ClaimsPipeline(spark, folder, out_dir=f"{scratch}/run").prescribers().count()
+    copy_tables(spark, folder, lambda raw: raw.where("npi % 2 = 0"))
+    # A rerun on the new input that stops after its first stage.
+    ClaimsPipeline(spark, folder, out_dir=f"{scratch}/run").clean()
+    resumed = ClaimsPipeline(spark, folder, out_dir=f"{scratch}/run", resume=True)
+    npis = {r["npi"] for r in resumed.clean().select("npi").distinct().collect()}
+    assert {r["npi"] for r in resumed.prescribers().select("npi").collect()} == npis
+    assert 0 < len(npis) < everyone
+    later = ClaimsPipeline(spark, folder, out_dir=f"{scratch}/run", resume=True, as_of=2023)
+    assert later.prescribers().where("recency_year = 2022 and R_score <> 3").count() == 0
+
+
+def test_data_shifted_by_two_years_scores_the_same_as_of_two_years_later(spark, scratch):
+    shifted = copy_tables(spark, scratch, lambda raw: raw.withColumn("year", (F.col("year") + 2).cast("int")))
+    wanted = ["npi", "R_score", "RFM_score", "recovery_rate"]
+    runs = [ClaimsPipeline(spark, data_dir("sf0.001")), ClaimsPipeline(spark, shifted, as_of=2024)]
+    found = [
+        sorted(map(tuple, p.prescribers().join(p.winback().select("npi", "recovery_rate"), "npi", "left").select(*wanted).collect()))
+        for p in runs
+    ]
+    assert found[0] == found[1]
+
+
+def test_a_second_call_replaces_the_clean_table_and_a_report_writes_no_other(spark, scratch):
+    folder = data_dir("sf0.001")
+    rows = [queries.clean_claims(spark, folder, out_dir=f"{scratch}/clean").count() for _ in range(2)]
+    assert rows[0] == rows[1] == spark.read.parquet(f"{scratch}/clean/clean").count()
+    queries.brand_generic_share(spark, folder, out_dir=f"{scratch}/share")
+    assert os.listdir(f"{scratch}/share") == ["reports"]
+
+
 def test_run_resumes_from_written_stages_and_rerun_replaces(spark, scratch):
     folder = data_dir("sf0.001")
     out = f"{scratch}/run"
