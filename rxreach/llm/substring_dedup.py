@@ -14,9 +14,10 @@ one row. Each group fits in memory and yields its subtree's deep nodes; where
 a very frequent anchor makes a group too large, its suffixes are split again
 by their prefix of full length.
 
-Windows are compared by hash (over 90 bits). Null texts have no words. Rows
-with a null ``doc_id`` are kept whole and remove nothing; rows that share a
-``doc_id`` do not remove each other's words.
+Windows are compared by 72 bits: a whole 64-bit hash, and 8 bits of a second
+one made from other byte codes. Null texts have no words. Rows with a null
+``doc_id`` are kept whole and remove nothing; rows that share a ``doc_id`` do
+not remove each other's words.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxreach.llm.groups import whole_groups
-from rxreach.llm.words import mix, ngrams, singly, slices, text_of, words_of
+from rxreach.llm.words import SPACES, WORD_CODES, mix, ngrams, segment_hashes, singly, slices, text_of, words_of
 from rxreach.sources.storage import checkpoint_root
 
 WINDOW = 50
@@ -39,8 +40,10 @@ ANCHOR = 8
 GROUP_ROWS = 20_000
 MOST_ROWS = 100_000
 
-_RUNS = "doc_id long, version long, anchor long, first int, lead int, windows binary"
-_REPEATS = "doc_id long, version long, first int, end int, window long"
+_RUNS = "doc_id long, version long, anchor long, first int, windows binary"
+_REPEATS = "doc_id long, version long, first int, end int, window long, other short"
+_PRINT = np.dtype([("window", "<u8"), ("other", "u1")])
+_OTHER_CODES = np.where(SPACES, np.uint64(0), mix(WORD_CODES) | np.uint64(1))
 
 
 def _least_anchor(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -61,7 +64,8 @@ def _suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, versions, at_row = batch["doc_id"].to_numpy(), batch["version"].to_numpy(), 0
         for part in slices(batch["text"]):
             rows, at_row = np.arange(at_row, at_row + len(part)), at_row + len(part)
-            words = words_of(text_of(part))
+            held = text_of(part)
+            words = words_of(held)
             windows, at = ngrams(words, WINDOW)
             if not len(at):
                 continue
@@ -72,22 +76,24 @@ def _suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1))
             start = np.flatnonzero(new)
             row = words.row[at[start]]
-            ends = np.append(start[1:], len(at)) * 4
-            prints = (windows >> np.uint64(32)).astype("<u4")
+            ends = np.append(start[1:], len(at)) * _PRINT.itemsize
+            prints = np.empty(len(at), _PRINT)
+            prints["window"] = windows
+            others = words._replace(hashes=segment_hashes(held.data, words.start, _OTHER_CODES))
+            prints["other"] = ngrams(others, WINDOW)[0] >> np.uint64(56)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids[rows[row]]),
                     pa.array(versions[rows[row]]),
                     pa.array(power[anchor[start]].view(np.int64)),
                     pa.array((at[start] - words.first[row]).astype(np.int32)),
-                    pa.array((anchor[start] - at[start]).astype(np.int32)),
                     pa.Array.from_buffers(
                         pa.binary(),
                         len(start),
                         [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(prints)],
                     ),
                 ],
-                ["doc_id", "version", "anchor", "first", "lead", "windows"],
+                ["doc_id", "version", "anchor", "first", "windows"],
             )
 
 
@@ -98,17 +104,16 @@ def _deep_nodes(most: int):
         for table, _, whole in whole_groups(batches, ["anchor"], GROUP_ROWS, most):
             runs = table["windows"].combine_chunks()
             ends = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset : runs.offset + len(runs) + 1]
-            count = np.diff(ends) // 4
-            prints = np.frombuffer(runs.buffers()[2], "<u4")[ends[0] // 4 : ends[-1] // 4]
+            count = np.diff(ends) // _PRINT.itemsize
+            prints = np.frombuffer(runs.buffers()[2], _PRINT, count.sum(), ends[0])
+            windows, others = prints["window"].copy(), prints["other"].copy()
             run = np.repeat(np.arange(len(runs)), count)
             nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-            lead = (table["lead"].to_numpy()[run] - nth).astype(np.uint64)
-            path = mix(table["anchor"].to_numpy().view(np.uint64)[run] ^ (lead << np.uint64(32)) ^ prints)
             first = table["first"].to_numpy()[run] + nth
             docs, versions = table["doc_id"].to_numpy(), table["version"].to_numpy()
             if whole:
-                order = np.lexsort((docs[run], path))
-                new = np.append(True, path[order][1:] != path[order][:-1])
+                order = np.lexsort((docs[run], others, windows))
+                new = np.append(True, (np.diff(windows[order]) != 0) | (np.diff(others[order]) != 0))
                 owner = np.empty(len(run), np.int64)
                 owner[order] = docs[run][order][np.flatnonzero(new)][np.cumsum(new) - 1]
                 again = np.flatnonzero(docs[run] > owner)
@@ -117,10 +122,10 @@ def _deep_nodes(most: int):
                 cut = np.append(True, (run[again][1:] != run[again][:-1]) | (np.diff(again) != 1))
                 begin = again[cut]
                 end = again[np.append(np.flatnonzero(cut)[1:], len(again)) - 1]
-                window = pa.nulls(len(begin), pa.int64())
+                window, other = pa.nulls(len(begin), pa.int64()), pa.nulls(len(begin), pa.int16())
             else:
                 begin = end = np.arange(len(run))
-                window = pa.array(path.view(np.int64))
+                window, other = pa.array(windows.view(np.int64)), pa.array(others.astype(np.int16))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs[run[begin]]),
@@ -128,8 +133,9 @@ def _deep_nodes(most: int):
                     pa.array(first[begin].astype(np.int32)),
                     pa.array((first[end] + WINDOW).astype(np.int32)),
                     window,
+                    other,
                 ],
-                ["doc_id", "version", "first", "end", "window"],
+                ["doc_id", "version", "first", "end", "window", "other"],
             )
 
     return find
@@ -148,9 +154,9 @@ def repeated_passages(documents: DataFrame, most_rows: int = MOST_ROWS) -> DataF
         .checkpoint(eager=True)
     )
     split = found.where("window is not null")
-    owners = split.groupBy("window").agg(F.min("doc_id").alias("owner"))
+    owners = split.groupBy("window", "other").agg(F.min("doc_id").alias("owner"))
     spans = found.where("window is null").unionByName(
-        split.join(owners, "window").where("doc_id > owner").select(*found.columns)
+        split.join(owners, ["window", "other"]).where("doc_id > owner").select(*found.columns)
     )
     return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 

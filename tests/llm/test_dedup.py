@@ -5,13 +5,15 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import WORD, groups, texts
 
 from rxreach.llm.groups import connected_components, spanning_links
 from rxreach.llm.jaccard_join import JaccardJoin, link_region
-from rxreach.llm.substring_dedup import cut_text, with_repeats
+from rxreach.llm.substring_dedup import WINDOW, cut_text, with_repeats
 from rxreach.llm.vector_dedup import link_vectors
+from rxreach.llm.words import ngrams, text_of, words_of
 
 SCHEMA = "doc_id long, text string, spans string, component_id string"
 
@@ -86,6 +88,17 @@ def test_repeated_passages_are_cut(spark, most_rows):
     assert all(r["text"] == found[r["doc_id"]] for r in rows if r["doc_id"] in whole)
 
 
+@pytest.mark.parametrize("most_rows", [100_000, 1])
+def test_passages_with_half_equal_hashes_are_kept(spark, most_rows):
+    # Made-up texts that differ in the last word only; it is chosen so that half of their hashes' bits agree.
+    same = " ".join(f"w{i}" for i in range(WINDOW - 1))
+    found = {i: f"{same} {last}" for i, last in enumerate((39566, 90579, 90579))}
+    hashes, _ = ngrams(words_of(text_of(pa.array(found.values()))), WINDOW)
+    assert hashes[0] != hashes[1] and hashes[0] >> np.uint64(32) == hashes[1] >> np.uint64(32)
+    rows = with_repeats(documents(spark, found), most_rows).select("doc_id", cut_text("text", "spans").alias("text"))
+    assert dict(rows.select("doc_id", "text").collect()) == found | {2: ""}
+
+
 @pytest.mark.parametrize("block", [2000, 5])
 def test_vectors_link_like_brute_force(spark, block):
     draw = np.random.default_rng(1)
