@@ -2,7 +2,8 @@ r"""Chat conversations as training text, with a template that survives its own c
 
 Each turn is written as ``<|im_start|>ROLE``, a newline, the text and
 ``<|im_end|>`` with a newline. A text may itself contain these marks. Every
-rendered turn is therefore parsed again with the grammar above; where the
+rendered turn is therefore parsed again with the grammar above, in which an
+unescaped mark is a mark wherever it stands, as it is to a tokenizer. Where the
 recovered turn differs from the source, the conflicting strings are escaped
 (``<|im_`` becomes ``<|\im_``, one backslash more each time) until it is the
 same. The parser takes one backslash back, so no text is ever changed.
@@ -29,7 +30,10 @@ START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 CHUNK_CHARS = 1 << 20
 
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_NO_MARK = r"<(?!\|im_(?:start|end)\|>)"
+_TURN = re.compile(
+    rf"<\|im_start\|>((?:[^<\n]++|{_NO_MARK})*+)\n((?:[^<]++|{_NO_MARK})*+)<\|im_end\|>\n"
+)
 _FORMATTED = "conv_id long, chunk int, formatted string, loss_spans array<struct<start:int,end:int>>"
 
 

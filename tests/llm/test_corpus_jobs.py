@@ -6,6 +6,7 @@ import collections
 import hashlib
 import heapq
 import os
+import re
 from datetime import datetime
 
 import numpy as np
@@ -51,6 +52,8 @@ TURN_TEXT = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<|\\im_", "
 def test_turns_survive_the_template(turns):
     formatted = "".join(chat_format.render(role, text) for role, text in turns)
     assert [turn[:2] for turn in chat_format.parse(formatted)] == turns
+    marks = re.findall(r"<\|im_(?:start|end)\|>", formatted)
+    assert marks == [chat_format.START, chat_format.END] * len(turns)
 
 
 def test_conversations_are_digested_in_turn_order(spark):
