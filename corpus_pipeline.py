@@ -25,12 +25,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group with similar five-word shingles.
+    """Keep one row of each group of documents with similar five-word shingles.
 
-    Rows that repeat this id all stay.
+    It is the one with the smallest id (nulls last), then the least text hash.
+    Rows that repeat both id and text count as one, also where they have no words.
     """
-    joined = JaccardJoin(words_each=5, percent=80).components(docs)
-    return joined.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("doc_id"), F.col("doc_id").alias("id"), "text")
+    joined = JaccardJoin(words_each=5, percent=80).components(keyed)
+    rank = F.struct(F.col("id").isNull(), F.coalesce("id", F.lit(0)).alias("id"), F.col("doc_id").alias("key"))
+    firsts = joined.groupBy("component_id").agg(F.min(rank).alias("first")).select("first.id", "first.key")
+    rows = docs.groupBy(F.coalesce("doc_id", F.lit(0)).alias("id"), key.alias("key")).agg(
+        F.min(F.struct(*docs.columns)).alias("row")
+    )
+    return rows.join(firsts, ["id", "key"], "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
