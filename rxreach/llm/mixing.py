@@ -7,6 +7,10 @@ sources in nearly the right proportion. The n-th slot of a source takes the
 n-th block of its documents, which are shuffled by hash and laid end to end,
 up to ``MAX_PASSES`` times over.
 
+Every source gives exactly its target, rounded up to whole words: its last
+block is cut there, and blocks for which the sequence has too few slots are
+spread over the mix, each as a second block of some slot.
+
 One row per source passes through the driver, as the table of weights does;
 ``MAX_SOURCES`` guards it. All other tables stay distributed: a source's
 documents and slots are counted in many chunks, whose totals are then summed,
@@ -15,6 +19,7 @@ so one source may hold most of the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,15 +113,14 @@ class Mixture:
             .agg(F.sum("size").alias("words"))
             .select("of", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
         )
-        used = self.slots.groupBy("of").agg(F.count(F.lit(1)).alias("blocks"))
-        block = F.lit(self.block)
+        block, target = F.lit(self.block), F.ceil("target")
         return (
             filled.withColumn("start", F.sum("size").over(inner) - F.col("size"))
             .join(before, ["of", "bucket"])
-            .join(F.broadcast(used), "of")
             .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
             .withColumn("start", F.col("turn") * F.col("source_size") + F.col("before") + F.col("start"))
-            .where(F.col("start") < F.col("blocks") * block)
+            .where(F.col("start") < target)
+            .withColumn("size", F.least("size", target - F.col("start")))
             .withColumn(
                 "nth",
                 F.explode(F.expr(f"sequence(start div {self.block}, (start + size - 1) div {self.block})")),
@@ -134,7 +138,7 @@ class Mixture:
 
 
 def _scheduled_slots(spark, targets: list[float], block: int) -> DataFrame:
-    """Slots of the mix with their source and their rank among its slots: ``slot, of, nth``."""
+    """Slots of the mix with their source and which of its blocks they take: ``slot, of, nth``."""
     count = round(sum(targets) / block)
     ends = np.cumsum(targets) / max(sum(targets), 1)
 
@@ -154,7 +158,22 @@ def _scheduled_slots(spark, targets: list[float], block: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("of", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
-    return slots.join(before, ["of", "chunk"]).select("slot", "of", (F.col("nth") + F.col("before")).alias("nth"))
+    needed = spark.createDataFrame(
+        [(i, math.ceil(math.ceil(t) / block)) for i, t in enumerate(targets)], "of int, blocks long"
+    )
+    given = slots.groupBy("of").agg(F.count(F.lit(1)).alias("n"))
+    missing = (
+        needed.join(given, "of", "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+        .where("n < blocks")
+        .select("of", F.explode(F.expr("sequence(n, blocks - 1)")).alias("nth"))
+        .select(F.pmod(F.xxhash64("of", "nth"), F.lit(max(count, 1))).alias("slot"), "of", "nth")
+    )
+    return (
+        slots.join(before, ["of", "chunk"])
+        .select("slot", "of", (F.col("nth") + F.col("before")).alias("nth"))
+        .union(missing)
+    )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:

@@ -143,3 +143,16 @@ def test_mix_takes_each_source_to_its_target(spark):
         assert sum(r["taken"] for r in taken if r["target"] == target) == pytest.approx(target, rel=0.01)
     assert mixing.Mixture(table.limit(0)).taken().count() == 0
     assert mixing.mixed_documents(table).columns == table.columns
+
+
+def test_sources_smaller_than_a_block_reach_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_SLOTS", 100)
+    rows = [(i, "w " * 40, "large") for i in range(1000)] + [(2000 + i, "w " * 10, f"small {i % 20}") for i in range(60)]
+    mix = mixing.Mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = collections.Counter()
+    targets = {}
+    for r in mix.taken().collect():
+        taken[r["of"]] += r["taken"]
+        targets[r["of"]] = r["target"]
+    assert min(targets.values()) < mix.block and len(targets) == 21
+    assert taken == {of: np.ceil(target) for of, target in targets.items()}
