@@ -102,7 +102,10 @@ class Mixture:
         self.buckets = buckets
 
     def schedule(self) -> DataFrame:
-        """Which words fill which slot: ``slot, row, first_word, words``, in any order."""
+        """Which words fill which slot: ``slot, row, turn, first_word, words``, in any order.
+
+        ``turn`` counts the passes over the source, from 0.
+        """
         filled = self.sized.where("size > 0").withColumn(
             "bucket", F.pmod(F.shiftrightunsigned("key", 20), F.lit(self.buckets)).cast("int")
         )
@@ -128,12 +131,19 @@ class Mixture:
             .join(self.slots, ["of", "nth"])
             .withColumn("first_word", F.greatest(F.lit(0), F.col("nth") * block - F.col("start")))
             .withColumn("end", F.least("size", (F.col("nth") + 1) * block - F.col("start")))
-            .select("slot", "row", "first_word", (F.col("end") - F.col("first_word")).alias("words"))
+            .select("slot", "row", "turn", "first_word", (F.col("end") - F.col("first_word")).alias("words"))
         )
 
     def taken(self) -> DataFrame:
-        """``sized`` with ``taken``: how many of each document's words the mix takes, repeats counted."""
-        words = self.schedule().groupBy("row").agg(F.sum("words").alias("taken"))
+        """``sized`` with ``taken``: how many of each document's words the mix takes, repeats counted.
+
+        ``begins`` has the slot where each pass over the document begins, null for passes not made.
+        """
+        begins = [
+            F.min(F.when((F.col("turn") == turn) & (F.col("first_word") == 0), F.col("slot")))
+            for turn in range(MAX_PASSES)
+        ]
+        words = self.schedule().groupBy("row").agg(F.sum("words").alias("taken"), F.array(*begins).alias("begins"))
         return self.sized.join(words, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
@@ -177,19 +187,26 @@ def _scheduled_slots(spark, targets: list[float], block: int) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """Documents as often as the mix takes them, rounded to whole copies; columns unchanged."""
+    """Documents as often as the mix takes them, rounded to whole copies; columns unchanged.
+
+    Copies are in the order of the slots where they begin, across and within
+    partitions. Rows that repeat an id and text share their slots.
+    """
+    begins = F.array(*[F.min(F.col("begins")[turn]) for turn in range(MAX_PASSES)])
     copies = (
         Mixture(documents)
         .taken()
         .groupBy("key")
-        .agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("_share"))
-        .select("key", F.round("_share").cast("int").alias("_copies"))
-        .where("_copies > 0")
-        .withColumnRenamed("key", "_key")
+        .agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("share"), begins.alias("begins"))
+        .select(
+            F.col("key").alias("_key"),
+            F.explode(F.slice("begins", F.lit(1), F.round("share").cast("int"))).alias("_slot"),
+        )
     )
     return (
         documents.withColumn("_key", F.xxhash64("doc_id", "text"))
         .join(copies, "_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .repartitionByRange("_slot", "_key")
+        .sortWithinPartitions("_slot", "_key")
         .select(*[F.col(f"`{c}`") for c in documents.columns])
     )

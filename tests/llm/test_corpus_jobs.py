@@ -145,6 +145,16 @@ def test_mix_takes_each_source_to_its_target(spark):
     assert mixing.mixed_documents(table).columns == table.columns
 
 
+def test_mixed_documents_keep_the_order_of_the_mix(spark):
+    rows = [(i, f"w{i} " * 10, "small" if i < 300 else "large") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [(r["doc_id"], r["source"]) for r in mixing.mixed_documents(table).collect()]
+    assert collections.Counter(source for _, source in mixed) == {"small": 900, "large": 2100}
+    assert all(a != b for a, b in zip(mixed, mixed[1:]))
+    parts = [[source for _, source in mixed[at : at + 100]].count("small") for at in range(0, 3000, 100)]
+    assert min(parts) >= 27 and max(parts) <= 33
+
+
 def test_sources_smaller_than_a_block_reach_their_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LEAST_SLOTS", 100)
     rows = [(i, "w " * 40, "large") for i in range(1000)] + [(2000 + i, "w " * 10, f"small {i % 20}") for i in range(60)]
