@@ -12,11 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxreach.llm import mixing, passage_quality, quality_rules, sharding, substring_dedup, vector_dedup
+from rxreach.llm import (
+    mixing,
+    packing,
+    passage_quality,
+    quality_rules,
+    ranked_search,
+    sharding,
+    substring_dedup,
+    token_alignment,
+    vector_dedup,
+)
 from rxreach.llm.bpe import BpeColumns
 from rxreach.llm.jaccard_join import JaccardJoin
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 HELD_OUT_FOLDS = 5
 LEAST_SCORE = 0.3
 SHARDS = 16
@@ -105,3 +117,29 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.95."""
     return vector_dedup.link_vectors(_read(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranked_search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document.
+
+    ``tokenizers`` is the folder with both vocabulary files, by default ``TOKENIZER_DIR``.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    alignment = token_alignment.TokenAlignment(
+        _read(spark, folder, "documents"), os.path.join(files, VOCABULARY_FILE), os.path.join(files, PIECES_FILE)
+    )
+    return alignment.scores().select("doc_id", *token_alignment.COUNTS, "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1024 tokens."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    pieces = packing.pack_documents(_read(spark, folder, "documents"), vocabulary)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
