@@ -41,6 +41,8 @@ from rxreach.llm.groups import arrow_batches, connected_components, pair_blocks,
 from rxreach.llm.words import LOWER_WORD_CODES, mix, ngrams, slices, text_of, words_of
 from rxreach.sources.storage import checkpoint_root
 
+# Sets from this size on are matched by parts of several shingles.
+LONG_SET = 1024
 FREQUENT_SHINGLES = 1 << 17
 FREQUENT_FROM = 8
 COUNTED_AT_ONCE = 3_000_000
@@ -80,11 +82,25 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(spread[:1] ^ (spread[1:] >> np.uint64(1)))[0].view(np.int64))
 
 
+def _part_load(apart: float) -> float | None:
+    """Shingles per part, as many as possible, so that more than ``apart`` times a set's size have two or more.
+
+    It holds for sets of half the size too, whose shingles are spread more
+    thinly. None if there is no such load.
+    """
+    loads = np.arange(0.25, 8, 0.05)
+    several = [(1 - np.exp(-load) * (1 + load)) / load for load in (loads, loads / 2)]
+    enough = loads[np.minimum(*several) > 1.1 * apart]
+    return enough.max() if len(enough) else None
+
+
 class JaccardJoin:
     """Join with shingles of ``words_each`` words and links from ``percent`` % similarity."""
 
     def __init__(self, words_each: int = 5, percent: int = 80, block_documents: int = BLOCK_DOCUMENTS):
         self.words_each, self.percent, self.block_documents = words_each, percent, block_documents
+        self.part_load = _part_load((100 - percent) / percent)
+        self.long_set = LONG_SET if self.part_load else 1 << 62
 
     def sets(self):
         """Column function: size and name of a text's shingle set (name null for an empty one)."""
@@ -128,6 +144,26 @@ class JaccardJoin:
         top = top.orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
         return top["shingle"].to_numpy().view(np.uint64)[::-1]
 
+    def shared_parts(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Keys for links in which the larger set is long: such sets have one in common.
+
+        The range of hashes is cut into parts. Linked sets differ in at most
+        ``apart`` shingles, so of any ``apart + 1`` parts one is equal in
+        both. The keys are the contents of the first parts that hold at least
+        two shingles, which unrelated sets hardly ever share. How fine the
+        parts are depends on the larger set's size, up to a power of two.
+        """
+        size = len(shingles)
+        largest = 100 * size // self.percent
+        apart = (size + largest) * (100 - self.percent) // (100 + self.percent)
+        for power in range(max(size, self.long_set).bit_length(), largest.bit_length() + 1):
+            parts = np.uint64((1 << power) / self.part_load)
+            part = (shingles >> np.uint64(32)) * parts >> np.uint64(32)
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            content = np.add.reduceat(mix(shingles), first)
+            several = np.flatnonzero(np.diff(np.append(first, size)) > 1)[: apart + 1]
+            yield mix(content[several] ^ mix(part[first[several]] + np.uint64(power << 40)))
+
     def first_shingles(self, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         """Each set's first pivot: ``shingle, node, size, place`` for its first shingles."""
         words_each, percent = self.words_each, self.percent
@@ -145,19 +181,24 @@ class JaccardJoin:
                     if not size or name in done:
                         continue
                     done.add(name)
-                    first = size - -(-percent * size // 100) + 1
                     counts = np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=32)
                     point = np.minimum(counts, 255).astype(np.uint8).view(np.int64)
-                    if len(known):
+                    keys = [(key, np.zeros(len(key), np.int32)) for key in self.shared_parts(shingles)]
+                    first = size - -(-percent * size // 100) + 1
+                    if size >= self.long_set:
+                        shingles = shingles[:0]
+                    elif len(known):
                         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                         late = np.where(known[at] == shingles, rank[at], 0)
                         shingles = shingles[np.argsort(late, kind="stable")]
-                    rows[0].append(shingles[:first])
-                    rows[1].append(np.full(first, name))
-                    rows[2].append(np.full(first, size, np.int32))
-                    rows[3].append(np.arange(first, dtype=np.int32))
-                    for column, part in zip(rows[4:], point):
-                        column.append(np.full(first, part))
+                    keys.append((shingles[:first], np.arange(len(shingles[:first]), dtype=np.int32)))
+                    for key, place in keys:
+                        rows[0].append(key)
+                        rows[1].append(np.full(len(key), name))
+                        rows[2].append(np.full(len(key), size, np.int32))
+                        rows[3].append(place)
+                        for column, part in zip(rows[4:], point):
+                            column.append(np.full(len(key), part))
                 if rows[2]:
                     columns = [np.concatenate(column) for column in rows]
                     columns[0] = columns[0].view(np.int64)
