@@ -18,8 +18,18 @@ from rxreach.llm.queries import RANKS_FILE
 from rxreach.sources.storage import new_work_dir
 
 
+# Rows that a Python worker gets at once. Documents are large, and both sides hold whole batches.
+BATCH_ROWS = 500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to a size that suits documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed rules or the quality classifier."""
+    use_small_batches(spark)
     model = quality_rules.train_classifier(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_rules.judge_quality(docs, model).where("kept").select(*docs.columns)
 
@@ -43,6 +53,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; documents left empty go."""
+    use_small_batches(spark)
     marked = substring_dedup.with_repeats(docs)
     cut = marked.withColumn("text", substring_dedup.cut_text("text", "spans"))
     return (
@@ -59,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (32-bit little-endian), checked by decoding them again."""
+    use_small_batches(spark)
     bpe = BpeColumns(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     text = F.coalesce("text", F.lit(""))
     encoded = docs.select("doc_id", "source", text.alias("text"), bpe.round_trip("text").alias("tokens"))
