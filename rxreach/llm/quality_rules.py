@@ -48,6 +48,7 @@ FEATURE_BITS = 17
 CHARACTER_BYTES = 4
 SAMPLE_PER_CLASS = 1500
 TRAINING_STEPS = 60
+FEATURES_AT_ONCE = 1 << 19
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -200,17 +201,23 @@ def train_classifier(
     ends = lists.offsets.to_numpy().astype(np.int64)
     slots = lists.values.to_numpy()[ends[0] : ends[-1]]
     shares = rows["shares"].combine_chunks().values.to_numpy()[ends[0] : ends[-1]]
-    owner = np.repeat(np.arange(len(y)), np.diff(ends))
+    owner = np.repeat(np.arange(len(y), dtype=np.int32), np.diff(ends))
     calibrates = mix(rows["doc_id"].to_numpy().astype(np.uint64)) % np.uint64(3) == 0
+    # Features are added up in parts, to keep the working memory small.
+    parts = [slice(at, at + FEATURES_AT_ONCE) for at in range(0, len(slots), FEATURES_AT_ONCE)]
+
+    def raw_scores(w: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(owner[part], w[slots[part]] * shares[part], len(y)) for part in parts)
+
     fit = np.where(calibrates, 0.0, np.where(y == 1, 1 / (y == 1).sum(), 1 / (y == 0).sum()))
     model = {"w": np.zeros(3 << FEATURE_BITS), "b": np.zeros(1)}
     steps = Adam(model, 1.0)
     for _ in range(TRAINING_STEPS):
-        raw = np.bincount(owner, model["w"][slots] * shares, len(y))
-        error = fit * (sigmoid(raw + model["b"]) - y)
-        slope = np.bincount(slots, error[owner] * shares, len(model["w"])) + 1e-7 * model["w"]
+        error = fit * (sigmoid(raw_scores(model["w"]) + model["b"]) - y)
+        slope = sum(np.bincount(slots[part], error[owner[part]] * shares[part], len(model["w"])) for part in parts)
+        slope += 1e-7 * model["w"]
         steps.step({"w": slope, "b": np.array([error.sum()])})
-    raw = np.bincount(owner, model["w"][slots] * shares, len(y))
+    raw = raw_scores(model["w"])
     calibration = fit_calibration(raw[calibrates], y[calibrates], rows["weight"].to_numpy()[calibrates])
     return NgramClassifier(model["w"].astype(np.float32), *calibration)
 
