@@ -62,17 +62,24 @@ def rejected_claims(raw: DataFrame) -> DataFrame:
     )
 
 
+def rule_counts() -> list[Column]:
+    """Aggregates over raw lines: ``raw_rows``, and ``d1``, ``d2``, ... for the lines each rule drops."""
+    rule = first_failed_rule()
+    dropped = [F.count_if(rule == name).alias(f"d{i}") for i, name in enumerate(RULES, start=1)]
+    return [F.count(F.lit(1)).alias("raw_rows"), *dropped]
+
+
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """(step, rule, dropped, remaining): one aggregate pass, then unpivoted.
+    """(step, rule, dropped, remaining) from one aggregate pass over the raw lines."""
+    return funnel_steps(raw.agg(*rule_counts()))
+
+
+def funnel_steps(counts: DataFrame) -> DataFrame:
+    """One row per rule from the single row of ``rule_counts``.
 
     ``remaining`` after step k is the raw count minus all lines dropped at
     steps 1..k; every rule appears even when it drops nothing.
     """
-    rule = first_failed_rule()
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        *[F.count_if(rule == name).alias(f"d{i}") for i, name in enumerate(RULES, start=1)],
-    )
     parts = []
     for i, name in enumerate(RULES, start=1):
         dropped_so_far = " + ".join(f"d{j}" for j in range(1, i + 1))

@@ -76,3 +76,29 @@ def quartile_score(rank: Column, n: Column) -> Column:
         F.greatest(F.lit(1), F.floor(numerator / (nn - 1)).cast("long"))
     )
     return F.least(score, F.lit(4)).cast("int")
+
+
+def group_positions(df: DataFrame, groups: list[str], order: list[Column], position: str) -> DataFrame:
+    """Add ``position``: 1..n without gaps inside each group, in the given order.
+
+    Rows are range-partitioned by group and order, so a large group spreads
+    over many tasks. A row's position is its place among its group's rows in
+    its partition, plus those in earlier partitions. ``order`` must leave no ties.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = rank_partitions(df.sparkSession, df.count())
+    keys = [*map(F.col, groups), *order]
+    numbered = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_place", _LOCAL_BITS))
+    )
+    # One row per partition and group within it.
+    pieces = numbered.groupBy("_part", *groups).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_part", *groups, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return numbered.join(offsets, ["_part", *groups]).select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_place") + F.col("_shift") + 1).cast("long").alias(position)
+    )

@@ -9,6 +9,9 @@ from rxreach.functions import round_half_even
 
 ATTRIBUTES = ["last_name", "first_name", "state", "territory", "specialty"]
 BRAND = "brand"
+# Prescribers per task that are summed in a hash table; with more, the task sorts instead.
+# Each takes about a kilobyte. Spark's own default of 128 would sort nearly always.
+GROUPS_IN_MEMORY = 100_000
 
 
 def first_in_file_order(col: str) -> Column:

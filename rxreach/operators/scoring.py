@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.functions import round_half_even
+from rxreach.operators.cutpoints import quartile_cut_points, score_by_cut_points
 from rxreach.operators.ranking import ordinal_rank, quartile_score, rank_partitions
 
 # The latest service year of the standard run.
@@ -73,16 +74,29 @@ def standardize(value: Column, mean: float, std: float) -> Column:
     return (value - F.lit(mean)) / F.lit(std)
 
 
-def build_rfm(
-    rollup: DataFrame, ranks: DataFrame | None = None, n: int | None = None, as_of: int = AS_OF_YEAR
-) -> DataFrame:
-    """Rollup plus R/F/V scores, weighted score and standardised scores."""
-    n = rollup.count() if n is None else n
-    ranks = prescriber_ranks(rollup, n) if ranks is None else ranks
-    scores = quartile_scores(ranks, n)
-    scored = rollup.join(scores, "npi").withColumn(
-        "R_score", recency_score(F.col("recency_year"), as_of)
+def score_prescribers(rollup: DataFrame, n: int | None = None) -> DataFrame:
+    """Rollup plus ``F_score`` and ``V_score``: equal-count quartiles of claims and of exact spend.
+
+    Rows are compared with the few that begin each quartile, so prescribers
+    are neither sorted nor joined. The scores equal ``quartile_scores``.
+    """
+    cuts = quartile_cut_points(
+        rollup.select("npi", "frequency", "volume_exact"),
+        ["frequency", "volume_exact"],
+        "npi",
+        rollup.count() if n is None else n,
     )
+    return rollup.withColumns(
+        {
+            "F_score": score_by_cut_points(F.col("frequency"), F.col("npi"), cuts["frequency"]),
+            "V_score": score_by_cut_points(F.col("volume_exact"), F.col("npi"), cuts["volume_exact"]),
+        }
+    )
+
+
+def build_rfm(rollup: DataFrame, n: int | None = None, as_of: int = AS_OF_YEAR) -> DataFrame:
+    """Rollup plus R/F/V scores, weighted score and standardised scores."""
+    scored = score_prescribers(rollup, n).withColumn("R_score", recency_score(F.col("recency_year"), as_of))
     scored = scored.withColumn(
         "RFM_score", rfm_score(F.col("R_score"), F.col("F_score"), F.col("V_score"))
     )

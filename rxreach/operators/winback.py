@@ -29,9 +29,27 @@ WINBACK_COLUMNS = [
 ]
 
 
-def winback_candidates(final: DataFrame) -> DataFrame:
+def is_candidate() -> Column:
     """Top spend quartile but least recent, whatever the segment."""
-    return final.where((F.col("V_score") == 4) & (F.col("R_score") == 1))
+    return (F.col("V_score") == 4) & (F.col("R_score") == 1)
+
+
+def winback_candidates(final: DataFrame) -> DataFrame:
+    return final.where(is_candidate())
+
+
+def attach_factor(prescribers: DataFrame, specialty_factors: DataFrame) -> DataFrame:
+    """Add the specialty's ``recovery_factor``, null where none is listed."""
+    factors = specialty_factors.select(
+        F.col("specialty").alias("_factor_specialty"), F.col("recovery_factor")
+    )
+    joined = prescribers.join(factors, prescribers["specialty"] == factors["_factor_specialty"], "left")
+    return joined.drop("_factor_specialty")
+
+
+def recoverable_volume() -> Column:
+    """Past spend times recovery rate, half to even at 0 dp."""
+    return round_half_even(F.col("volume") * F.col("recovery_rate"), 0)
 
 
 def recovery_rate(recency_year: Column, factor: Column, as_of: int = AS_OF_YEAR) -> Column:
@@ -44,19 +62,11 @@ def recovery_rate(recency_year: Column, factor: Column, as_of: int = AS_OF_YEAR)
 
 def build_winback(final: DataFrame, specialty_factors: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame:
     """Candidates with recovery rate and recoverable spend (half to even at 0 dp)."""
-    factors = specialty_factors.select(
-        F.col("specialty").alias("_factor_specialty"), F.col("recovery_factor")
-    )
-    candidates = winback_candidates(final)
-    joined = candidates.join(
-        factors, candidates["specialty"] == factors["_factor_specialty"], "left"
-    )
+    joined = attach_factor(winback_candidates(final), specialty_factors)
     rate = recovery_rate(
         F.col("recency_year"), F.coalesce(F.col("recovery_factor"), F.lit(DEFAULT_FACTOR)), as_of
     )
-    valued = joined.withColumn("recovery_rate", rate).withColumn(
-        "recoverable_volume", round_half_even(F.col("volume") * F.col("recovery_rate"), 0)
-    )
+    valued = joined.withColumn("recovery_rate", rate).withColumn("recoverable_volume", recoverable_volume())
     return valued.select(*WINBACK_COLUMNS)
 
 

@@ -13,16 +13,18 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rxreach.operators import cleaning, rollup, scoring, segments, trends, winback
 from rxreach.sources.readers import Lookups, TableLayout
 from rxreach.sources.schemas import FINAL_COLUMNS, RFM_COLUMNS
 from rxreach.sources.sinks import write_parquet
-from rxreach.sources.storage import fingerprint, is_complete_table, new_work_dir, read_note, write_note
+from rxreach.sources.storage import fingerprint, is_complete_table, new_work_dir, read_note, settings, write_note
 
 FIXED_START = "fixed_start"
 RESTARTS = "restarts"
+HASHED_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 INPUT_TABLES = ["partd_claims", "specialty_aliases", "drug_catalog", "state_territories", "specialty_factors"]
 
 
@@ -35,6 +37,7 @@ class ClaimsPipeline:
     table already in ``out_dir`` is reused instead of rebuilt, if it was made
     from the same input files with the same settings. ``as_of`` is the latest
     service year, from which recency and win-back gaps are counted.
+    ``paths`` gives outputs other places in ``out_dir`` than their names.
     ``segmentation`` picks the clustering behind every segment-based output:
     ``fixed_start`` (deterministic, reproducible) or ``restarts`` (seeded
     Spark ML k-means restarts, lowest total squared distance kept).
@@ -48,6 +51,7 @@ class ClaimsPipeline:
         resume: bool = False,
         segmentation: str = FIXED_START,
         as_of: int = scoring.AS_OF_YEAR,
+        paths: dict[str, str] | None = None,
     ) -> None:
         if segmentation not in (FIXED_START, RESTARTS):
             raise ValueError(f"unknown segmentation {segmentation!r}")
@@ -57,11 +61,13 @@ class ClaimsPipeline:
         self.resume = resume
         self.segmentation = segmentation
         self.as_of = as_of
+        self.paths = paths or {}
         self._memo: dict[str, object] = {}
+        self._counted: Observation | None = None
 
     # -- plumbing ---------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
+        return f"{self.out_dir}/{self.paths.get(name, name)}"
 
     def _once(self, name: str, build: Callable[[], object]):
         if name not in self._memo:
@@ -78,8 +84,11 @@ class ClaimsPipeline:
 
         return self._once("origin", describe)
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write ``build()`` as table ``name`` (unless resumable) and read it back."""
+    def stage(self, name: str, build: Callable[[], DataFrame], conf: dict[str, object] | None = None) -> DataFrame:
+        """Write ``build()`` as table ``name`` (unless resumable) and read it back.
+
+        ``conf`` has Spark settings that hold while it is written.
+        """
 
         def make() -> DataFrame:
             target, note = self.path(name), self.path(f"origins/{name}.json")
@@ -91,7 +100,8 @@ class ClaimsPipeline:
                 return self.spark.read.parquet(target)
             df = build()
             write_note(self.spark, note, "unfinished")
-            write_parquet(df, target)
+            with settings(self.spark, conf or {}):
+                write_parquet(df, target)
             write_note(self.spark, note, self.origin())
             return self.spark.read.schema(df.schema).parquet(target)
 
@@ -106,8 +116,13 @@ class ClaimsPipeline:
 
     # -- stages -----------------------------------------------------------
     def clean(self) -> DataFrame:
-        """Clean claim lines."""
-        return self.stage("clean", lambda: cleaning.clean_claims(self.raw(), self.lookups()))
+        """Clean claim lines; the lines that each rule drops are counted during the same scan."""
+
+        def build() -> DataFrame:
+            self._counted = Observation("cleaning")
+            return cleaning.clean_claims(self.raw().observe(self._counted, *cleaning.rule_counts()), self.lookups())
+
+        return self.stage("clean", build)
 
     def clean_lines(self) -> DataFrame:
         """The clean table if this run has written it, else the lines cleaned as they are read.
@@ -118,16 +133,51 @@ class ClaimsPipeline:
             return self.clean()
         return cleaning.clean_claims(self.raw(), self.lookups())
 
+    def at_end_of(self, year: int) -> ClaimsPipeline:
+        """The run as it would have been at the end of ``year``: no later lines, recency counted from it."""
+
+        def past() -> ClaimsPipeline:
+            run = ClaimsPipeline(
+                self.spark, self.tables.root, self.path(f"as_of={year}"), segmentation=self.segmentation, as_of=year
+            )
+            run._memo["stage:clean"] = self.clean().where(F.col("year") <= year)
+            return run
+
+        return self._once(f"at_end_of:{year}", past)
+
     def funnel(self) -> DataFrame:
-        """Per-rule drop counts of the cleaning, written beside the clean table."""
-        return self.stage("cleaning_funnel", lambda: cleaning.cleaning_funnel(self.raw()))
+        """Per-rule drop counts of the cleaning, written as a table.
+
+        They come from the write of the clean table if this run has done it,
+        else from a scan of the few columns that the rules look at.
+        """
+
+        def build() -> DataFrame:
+            counts = self._counted.get if self._counted else {}
+            # A task that ran twice before a shuffle is counted twice; the clean table shows it.
+            if not counts or 2 * counts["raw_rows"] - sum(counts.values()) != self.clean().count():
+                return cleaning.cleaning_funnel(self.raw())
+            return cleaning.funnel_steps(self.spark.createDataFrame([counts], ", ".join(f"{c} long" for c in counts)))
+
+        return self.stage("cleaning_funnel", build)
+
+    def line_counts(self) -> tuple[int, int]:
+        """How many raw lines there are and how many of them are clean."""
+
+        def count() -> tuple[int, int]:
+            steps = self.funnel().orderBy("step").collect()
+            return steps[0]["dropped"] + steps[0]["remaining"], steps[-1]["remaining"]
+
+        return self._once("line_counts", count)
 
     def rejected(self) -> DataFrame:
         return self.stage("rejected", lambda: cleaning.rejected_claims(self.raw()))
 
     def rollup(self) -> DataFrame:
         """Per-prescriber rollup, with the exact decimal spend kept for ranking."""
-        return self.stage("rollup", lambda: rollup.prescriber_rollup(self.clean_lines()))
+        return self.stage(
+            "rollup", lambda: rollup.prescriber_rollup(self.clean_lines()), {HASHED_GROUPS: rollup.GROUPS_IN_MEMORY}
+        )
 
     def prescriber_count(self) -> int:
         return self._once("prescriber_count", lambda: self.rollup().count())
@@ -141,9 +191,7 @@ class ClaimsPipeline:
         """The prescriber table: rollup plus R/F/V, weighted and standardised scores."""
         return self.stage(
             "prescribers",
-            lambda: scoring.build_rfm(
-                self.rollup(), self.ranks(), self.prescriber_count(), self.as_of
-            ).select(*RFM_COLUMNS),
+            lambda: scoring.build_rfm(self.rollup(), self.prescriber_count(), self.as_of).select(*RFM_COLUMNS),
         )
 
     def points(self) -> DataFrame:

@@ -16,7 +16,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxreach.operators import approx, cleaning, quality, reports, segments, targets, trends
+from rxreach.operators import (
+    activity,
+    approx,
+    cleaning,
+    cube,
+    deliveries,
+    planning,
+    quality,
+    reports,
+    scoring,
+    segments,
+    targets,
+    trends,
+)
 from rxreach.operators import winback as winback_ops
 from rxreach.plans.pipeline import RESTARTS, ClaimsPipeline
 from rxreach.sources.schemas import ROLLUP_COLUMNS
@@ -66,8 +79,9 @@ def ingest_raw_claims(spark: SparkSession, input_root: str) -> DataFrame:
 def clean_claims(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean claims table and its per-rule drop counts; return the table."""
     p = _pipeline(spark, input_root, out_dir=out_dir)
+    clean = p.clean()
     p.funnel()
-    return p.clean()
+    return clean
 
 
 def rejected_claims(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
@@ -312,7 +326,7 @@ def territory_segment_mix(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def _kpis(p: ClaimsPipeline) -> DataFrame:
-    return targets.business_kpis(p.raw(), p.clean(), p.final(), p.winback())
+    return targets.business_kpis(*p.line_counts(), p.final(), p.winback())
 
 
 def _write_kpis(p: ClaimsPipeline) -> DataFrame:
@@ -351,6 +365,57 @@ def export_targets(spark: SparkSession, input_root: str, out_dir: str | None = N
     return export_targets_from(_pipeline(spark, input_root, out_dir=out_dir))
 
 
+# -- planning --------------------------------------------------------------
+def plan_next_year(spark: SparkSession, input_root: str, as_of: int = 2023, out_dir: str | None = None) -> DataFrame:
+    """Scores, segments and win-back values for another planning year than the standard one."""
+    p = ClaimsPipeline(spark, input_root, out_dir=out_dir, as_of=as_of)
+    return planning.planning_table(p.segmented(), p.lookups().specialty_factors, as_of)
+
+
+def territory_call_plan(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the visit plan and the re-engagement list as two tables; return both together."""
+    p = _pipeline(spark, input_root, out_dir=out_dir)
+    plan = p.stage("call_plan/all", lambda: planning.territory_call_plan(p.final(), p.winback()))
+    for track in (planning.VISITS, planning.RE_ENGAGEMENT):
+        write_parquet(plan.where(F.col("track") == track), p.path(f"call_plan/{track}"))
+    return plan
+
+
+def _spend(clean: DataFrame) -> DataFrame:
+    return clean.select("npi", "year", F.col("total_drug_cost").cast("decimal(18,2)").alias("cost"))
+
+
+def segment_migration(spark: SparkSession, input_root: str, years: tuple[int, int] = (2021, 2022)) -> DataFrame:
+    """How prescribers and spend moved between segments from one year's plan to the next."""
+    p = _pipeline(spark, input_root)
+    before, after = (p.at_end_of(year).segmented() for year in years)
+    return planning.segment_migration(before, after, _spend(p.clean()), years)
+
+
+def winback_backtest(spark: SparkSession, input_root: str, as_of: int = 2021) -> DataFrame:
+    """Expected and real spend, in the year after ``as_of``, of prescribers who had lapsed by then."""
+    p = _pipeline(spark, input_root)
+    past = p.at_end_of(as_of)
+    scored = scoring.score_prescribers(past.rollup(), past.prescriber_count())
+    outcome = _spend(p.clean()).where(F.col("year") == as_of + 1)
+    return planning.winback_backtest(scored, p.lookups().specialty_factors, outcome, as_of)
+
+
+def next_year_activity(spark: SparkSession, input_root: str, upto: int = 2021) -> DataFrame:
+    """The chance that each prescriber known by ``upto`` prescribes in the year after, and whether it did."""
+    return activity.next_year_activity(_pipeline(spark, input_root).annual(), upto)
+
+
+def dashboard_cube(spark: SparkSession, input_root: str) -> DataFrame:
+    """Totals at all sixteen levels of year, territory, specialty and drug type."""
+    return cube.dashboard_cube(_pipeline(spark, input_root).clean_lines())
+
+
+def delivery_reconciliation(spark: SparkSession, input_root: str) -> DataFrame:
+    """Lines received, repeated, rejected and accepted per delivery file."""
+    return deliveries.delivery_reconciliation(_pipeline(spark, input_root).raw())
+
+
 # -- approximate -----------------------------------------------------------
 def approx_distinct_prescribers(spark: SparkSession, input_root: str) -> DataFrame:
     return approx.approx_distinct_prescribers(_pipeline(spark, input_root).clean_lines())
@@ -383,3 +448,40 @@ def run_all_into(p: ClaimsPipeline) -> DataFrame:
 
 def run_all(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
     return run_all_into(_pipeline(spark, input_root, out_dir=out_dir))
+
+
+# Where a published run puts its outputs.
+PUBLISHED = {
+    "clean": "processed/cms_clean.parquet",
+    "prescribers": "processed/hcp_rfm.parquet",
+    "segmented": "processed/hcp_segmented.parquet",
+    "final": "processed/hcp_final.parquet",
+    "winback": "processed/dormant_winback.parquet",
+    "reports/top_states": "outputs/top_states.csv",
+    "reports/brand_generic_share": "outputs/brand_generic_sov.csv",
+    "reports/specialty_by_territory": "outputs/specialty_territory.csv",
+    "exports/ranked_targets": "outputs/hcp_ranked_targets.csv",
+    "exports/prescriber_export": "outputs/hcp_full_export.csv",
+    "exports/annual_trend_export": "outputs/hcp_annual_trend.csv",
+    "exports/business_summary": "outputs/business_insight_summary.txt",
+}
+
+
+def publish_run(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    """Run every stage with the outputs at fixed paths; return each path and the rows stored there.
+
+    Outputs of an earlier run into the same folder are replaced. The text
+    summary has no row count.
+    """
+    p = ClaimsPipeline(spark, input_root, out_dir=out_dir, paths=PUBLISHED)
+    run_all_into(p)
+    rows = []
+    for path in PUBLISHED.values():
+        stored = None
+        if path.endswith(".parquet"):
+            stored = spark.read.parquet(f"{p.out_dir}/{path}").count()
+        elif path.endswith(".csv"):
+            options = {"header": True, "multiLine": True, "escape": '"'}
+            stored = spark.read.options(**options).csv(f"{p.out_dir}/{path}").count()
+        rows.append((path, stored))
+    return spark.createDataFrame(rows, "path string, rows long")
