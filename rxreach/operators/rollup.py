@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.functions import round_half_even
@@ -90,3 +90,57 @@ def annual_claims(clean: DataFrame) -> DataFrame:
     return clean.groupBy("npi", "year").agg(
         F.sum("total_claim_count").cast("long").alias("annual_claims")
     )
+
+
+def brand_share_shift(clean: DataFrame) -> DataFrame:
+    """Brand share per prescriber and active year, and its change since the active year before.
+
+    The window runs over a prescriber's years, never over its claim lines.
+    """
+    brand = F.coalesce(F.sum(F.when(F.col("drug_type") == BRAND, F.col("total_claim_count"))), F.lit(0))
+    yearly = clean.groupBy("npi", "year").agg(
+        F.sum("total_claim_count").cast("long").alias("annual_claims"), brand.cast("long").alias("_brand")
+    )
+    years = Window.partitionBy("npi").orderBy("year")
+    shared = yearly.withColumn("brand_sov", brand_share(F.col("_brand"), F.col("annual_claims")))
+    return shared.select(
+        "npi",
+        "year",
+        "annual_claims",
+        "brand_sov",
+        F.lag("year").over(years).alias("previous_year"),
+        (F.col("brand_sov") - F.lag("brand_sov").over(years)).alias("sov_change"),
+    )
+
+
+def drug_prescriber_flow(clean: DataFrame) -> DataFrame:
+    """Prescribers that each drug gained, kept, won back and lost per year, with their claims and spend.
+
+    Lost prescribers are reported in the year after their last use, with that
+    use's claims and spend. No year after the latest one of all lines is reported.
+    """
+    uses = clean.groupBy("drug_name", "npi", "year").agg(
+        F.sum("total_claim_count").alias("claims"), F.sum(F.col("total_drug_cost").cast("decimal(18,2)")).alias("spend")
+    )
+    latest = clean.agg(F.max("year").alias("_latest"))
+    years = Window.partitionBy("drug_name", "npi").orderBy("year")
+    before, after = F.lag("year").over(years), F.lead("year").over(years)
+    arrived = F.when(before.isNull(), "new").when(before == F.col("year") - 1, "kept").otherwise("won back")
+    leaves = F.coalesce(after > F.col("year") + 1, F.lit(True))
+    here = F.struct("year", "arrived")
+    gone = F.struct((F.col("year") + 1).alias("year"), F.lit("lost").alias("arrived"))
+    moves = (
+        uses.withColumns({"arrived": arrived, "leaves": leaves})
+        .withColumn("move", F.explode(F.array_compact(F.array(here, F.when(F.col("leaves"), gone)))))
+        .select("drug_name", "claims", "spend", "move.year", F.col("move.arrived").alias("movement"))
+    )
+    return (
+        moves.groupBy("drug_name", "year", "movement")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("prescribers"),
+            F.sum("claims").cast("long").alias("claims"),
+            F.sum("spend").cast("double").alias("spend"),
+        )
+        .join(F.broadcast(latest), F.col("year") <= F.col("_latest"))
+        .drop("_latest")
+    )

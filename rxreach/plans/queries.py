@@ -25,6 +25,7 @@ from rxreach.operators import (
     planning,
     quality,
     reports,
+    rollup,
     scoring,
     segments,
     targets,
@@ -411,6 +412,16 @@ def dashboard_cube(spark: SparkSession, input_root: str) -> DataFrame:
     return cube.dashboard_cube(_pipeline(spark, input_root).clean_lines())
 
 
+def brand_share_shift(spark: SparkSession, input_root: str) -> DataFrame:
+    """Each prescriber's brand share per year and how it changed."""
+    return rollup.brand_share_shift(_pipeline(spark, input_root).clean_lines())
+
+
+def drug_prescriber_flow(spark: SparkSession, input_root: str) -> DataFrame:
+    """Prescribers gained, kept, won back and lost per drug and year."""
+    return rollup.drug_prescriber_flow(_pipeline(spark, input_root).clean_lines())
+
+
 def delivery_reconciliation(spark: SparkSession, input_root: str) -> DataFrame:
     """Lines received, repeated, rejected and accepted per delivery file."""
     return deliveries.delivery_reconciliation(_pipeline(spark, input_root).raw())

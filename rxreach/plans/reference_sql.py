@@ -524,3 +524,63 @@ SELECT year,
             AS INTEGER) AS arrival_lag,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(total_claim_count) AS BIGINT) AS claims
 FROM partd_claims WHERE {VALID_LINE} GROUP BY ALL"""
+
+REFERENCE_SQL["dashboard_cube"] = _with(CLEAN_LINES_CTE) + """
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END,
+                 CASE WHEN grouping(territory) = 0 THEN 'territory' END,
+                 CASE WHEN grouping(specialty) = 0 THEN 'specialty' END,
+                 CASE WHEN grouping(drug_type) = 0 THEN 'drug_type' END) AS grouped_by,
+       year, territory, specialty, drug_type, CAST(count(DISTINCT npi) AS BIGINT) AS hcp_count,
+       CAST(sum(total_claim_count) AS BIGINT) AS total_claims,
+       CAST(sum(CAST(total_drug_cost AS DECIMAL(18,2))) AS DOUBLE) AS total_drug_cost
+FROM clean GROUP BY CUBE (year, territory, specialty, drug_type)"""
+REFERENCE_SQL["delivery_reconciliation"] = f"""
+WITH lines AS (
+  SELECT *, {VALID_LINE} AS valid, row_number() OVER (PARTITION BY source_file, record_id) > 1 AS again
+  FROM partd_claims)
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE again) AS repeated,
+       count(*) FILTER (WHERE NOT valid) AS rejected, count(*) FILTER (WHERE valid) AS accepted,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE valid), 0) AS BIGINT) AS accepted_claims,
+       CAST(coalesce(sum(CASE WHEN valid THEN CAST(total_drug_cost AS DECIMAL(18,2)) END), 0) AS DOUBLE) AS accepted_cost,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE valid AND again), 0) AS BIGINT) AS repeated_claims,
+       CAST(coalesce(sum(CASE WHEN valid AND again THEN CAST(total_drug_cost AS DECIMAL(18,2)) END), 0) AS DOUBLE)
+         AS repeated_cost,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM lines GROUP BY source_file"""
+REFERENCE_SQL["brand_share_shift"] = _with(CLEAN_LINES_CTE) + f""",
+yearly AS (
+  SELECT npi, year, CAST(sum(total_claim_count) AS BIGINT) AS annual_claims,
+         {_round_even("coalesce(sum(total_claim_count) FILTER (WHERE drug_type = 'brand'), 0)::DOUBLE / sum(total_claim_count)", 4)}
+           AS brand_sov
+  FROM clean GROUP BY npi, year)
+SELECT *, lag(year) OVER w AS previous_year, brand_sov - lag(brand_sov) OVER w AS sov_change
+FROM yearly WINDOW w AS (PARTITION BY npi ORDER BY year)"""
+REFERENCE_SQL["drug_prescriber_flow"] = _with(CLEAN_LINES_CTE) + """,
+uses AS (
+  SELECT drug_name, npi, year, sum(total_claim_count) AS claims, sum(CAST(total_drug_cost AS DECIMAL(18,2))) AS spend
+  FROM clean GROUP BY drug_name, npi, year),
+moves AS (
+  SELECT u.drug_name, u.year, u.claims, u.spend,
+         CASE WHEN EXISTS (SELECT 1 FROM uses p WHERE p.drug_name = u.drug_name AND p.npi = u.npi AND p.year = u.year - 1)
+              THEN 'kept'
+              WHEN EXISTS (SELECT 1 FROM uses p WHERE p.drug_name = u.drug_name AND p.npi = u.npi AND p.year < u.year)
+              THEN 'won back' ELSE 'new' END AS movement
+  FROM uses u
+  UNION ALL
+  SELECT u.drug_name, u.year + 1, u.claims, u.spend, 'lost'
+  FROM uses u ANTI JOIN uses n ON n.drug_name = u.drug_name AND n.npi = u.npi AND n.year = u.year + 1
+  WHERE u.year < (SELECT max(year) FROM clean))
+SELECT drug_name, year, movement, count(*) AS prescribers, CAST(sum(claims) AS BIGINT) AS claims, CAST(sum(spend) AS DOUBLE) AS spend
+FROM moves GROUP BY ALL"""
+REFERENCE_SQL["territory_call_plan"] = _with(*_FINAL, WINBACK_CTE.replace("with_trend", "final")) + """,
+tracked AS (
+  SELECT f.*, w.recoverable_volume, CASE WHEN w.npi IS NULL THEN 'visits' ELSE 're-engagement' END AS track
+  FROM final f LEFT JOIN winback w USING (npi))
+SELECT territory, track,
+       row_number() OVER (PARTITION BY territory, track ORDER BY
+         CASE WHEN track = 'visits' THEN list_position(['High Priority', 'Growth', 'Maintenance', 'Dormant'], segment) END,
+         CASE WHEN track = 'visits' THEN RFM_score ELSE recoverable_volume END DESC, npi) AS position,
+       npi, segment, trend,
+       CASE WHEN track = 'visits' AND segment = 'High Priority'
+            THEN CASE trend WHEN 'Growing' THEN 'accelerate' WHEN 'Declining' THEN 'protect' END END AS action
+FROM tracked"""

@@ -51,6 +51,11 @@ BATCH_JOBS = [
     "run_all",
     "territory_segment_mix",
     "late_arrival_profile",
+    "dashboard_cube",
+    "delivery_reconciliation",
+    "brand_share_shift",
+    "drug_prescriber_flow",
+    "territory_call_plan",
 ]
 
 
