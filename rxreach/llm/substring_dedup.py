@@ -1,23 +1,29 @@
 """Remove long passages that already occur in an earlier document.
 
 A window is ``WINDOW`` consecutive words of one document; a word goes when a
-window that covers it also occurs in a document with a smaller id. Windows are
-the suffixes of a document cut at ``WINDOW`` words, so equal windows are the
-leaves under one node at that depth of the suffix tree of the whole corpus,
-and neighbouring ones form its maximal repeats.
+window that covers it also occurs in a document with a smaller id. Every
+window starts a suffix, so equal windows are leaves under one internal node,
+at that depth or below, of the suffix tree of the whole corpus.
 
 The tree is never built whole. Suffixes are split by a prefix of variable
 length: from the suffix's first word to the end of the ``ANCHOR`` words with
 the least hash in its window. Equal windows have equal prefixes, hence land
 in one group, and consecutive suffixes that end in the same anchor travel as
-one row. Each group fits in memory and yields its subtree's deep nodes; where
-a very frequent anchor makes a group too large, its suffixes are split again
-by their prefix of full length.
-
-Windows are compared by 72 bits: a whole 64-bit hash, and 8 bits of a second
-one made from other byte codes. Null texts have no words. Rows with a null
-``doc_id`` are kept whole and remove nothing; rows that share a ``doc_id`` do
-not remove each other's words.
+one run. The work goes in three steps:
+
+1. Runs are counted by anchor, without their words. Most anchors occur in one
+   document only, and their runs go no further.
+2. The words of all other runs are cut from the texts and brought together by
+   anchor. Each group gets a suffix tree of its words, as a sorted list of
+   suffixes with the length that neighbours have in common. Its deep nodes
+   give the passages that repeat.
+3. Where an anchor has more than ``MOST_RUNS`` runs, the prefix grows to the
+   whole window. Each such group is one deep node, and its first document is
+   an aggregate that Spark combines before the shuffle. These prefixes are
+   compared by 128 bits of hash.
+
+Null texts have no words. Rows with a null ``doc_id`` are kept whole and
+remove nothing; rows that share a ``doc_id`` do not remove each other's words.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +44,13 @@ from rxreach.sources.storage import checkpoint_root
 
 WINDOW = 50
 ANCHOR = 8
-GROUP_ROWS = 20_000
-MOST_ROWS = 100_000
+GROUP_RUNS = 4_000
+MOST_RUNS = 10_000
 
-_RUNS = "doc_id long, version long, anchor long, first int, windows binary"
-_REPEATS = "doc_id long, version long, first int, end int, window long, other short"
-_PRINT = np.dtype([("window", "<u8"), ("other", "u1")])
+_RUNS = "doc_id long, version long, anchor long, first int, windows int"
+_WORDS = "doc_id long, version long, anchor long, first int, words string"
+_PREFIXES = "doc_id long, version long, first int, window long, other long"
+_SPANS = "doc_id long, version long, first int, end int"
 _OTHER_CODES = np.where(SPACES, np.uint64(0), mix(WORD_CODES) | np.uint64(1))
 
 
@@ -64,111 +72,189 @@ def _suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, versions, at_row = batch["doc_id"].to_numpy(), batch["version"].to_numpy(), 0
         for part in slices(batch["text"]):
             rows, at_row = np.arange(at_row, at_row + len(part)), at_row + len(part)
-            held = text_of(part)
-            words = words_of(held)
-            windows, at = ngrams(words, WINDOW)
+            words = words_of(text_of(part))
+            count = len(words.hashes) - WINDOW + 1
+            at = np.flatnonzero(words.row[: max(count, 0)] == words.row[WINDOW - 1 :])
             if not len(at):
                 continue
-            power = np.zeros(len(words.hashes) - ANCHOR + 1, np.uint64)
-            grams, gram_at = ngrams(words, ANCHOR)
-            power[gram_at] = grams
-            anchor = _least_anchor(power, WINDOW - ANCHOR + 1)[at]
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1))
-            start = np.flatnonzero(new)
+            grams = np.zeros(len(words.hashes) - ANCHOR + 1, np.uint64)
+            found, gram_at = ngrams(words, ANCHOR)
+            grams[gram_at] = found
+            anchor = _least_anchor(grams, WINDOW - ANCHOR + 1)[at]
+            start = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)))
             row = words.row[at[start]]
-            ends = np.append(start[1:], len(at)) * _PRINT.itemsize
-            prints = np.empty(len(at), _PRINT)
-            prints["window"] = windows
-            others = words._replace(hashes=segment_hashes(held.data, words.start, _OTHER_CODES))
-            prints["other"] = ngrams(others, WINDOW)[0] >> np.uint64(56)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids[rows[row]]),
-                    pa.array(versions[rows[row]]),
-                    pa.array(power[anchor[start]].view(np.int64)),
-                    pa.array((at[start] - words.first[row]).astype(np.int32)),
-                    pa.Array.from_buffers(
-                        pa.binary(),
-                        len(start),
-                        [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(prints)],
-                    ),
-                ],
-                ["doc_id", "version", "anchor", "first", "windows"],
-            )
-
-
-def _deep_nodes(most: int):
-    """Find each group's windows that an earlier document has too; pass on what is too large."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _, whole in whole_groups(batches, ["anchor"], GROUP_ROWS, most):
-            runs = table["windows"].combine_chunks()
-            ends = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset : runs.offset + len(runs) + 1]
-            count = np.diff(ends) // _PRINT.itemsize
-            prints = np.frombuffer(runs.buffers()[2], _PRINT, count.sum(), ends[0])
-            windows, others = prints["window"].copy(), prints["other"].copy()
-            run = np.repeat(np.arange(len(runs)), count)
-            nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-            first = table["first"].to_numpy()[run] + nth
-            docs, versions = table["doc_id"].to_numpy(), table["version"].to_numpy()
-            if whole:
-                order = np.lexsort((docs[run], others, windows))
-                new = np.append(True, (np.diff(windows[order]) != 0) | (np.diff(others[order]) != 0))
-                owner = np.empty(len(run), np.int64)
-                owner[order] = docs[run][order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                again = np.flatnonzero(docs[run] > owner)
-                if not len(again):
-                    continue
-                cut = np.append(True, (run[again][1:] != run[again][:-1]) | (np.diff(again) != 1))
-                begin = again[cut]
-                end = again[np.append(np.flatnonzero(cut)[1:], len(again)) - 1]
-                window, other = pa.nulls(len(begin), pa.int64()), pa.nulls(len(begin), pa.int16())
-            else:
-                begin = end = np.arange(len(run))
-                window, other = pa.array(windows.view(np.int64)), pa.array(others.astype(np.int16))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(docs[run[begin]]),
-                    pa.array(versions[run[begin]]),
-                    pa.array(first[begin].astype(np.int32)),
-                    pa.array((first[end] + WINDOW).astype(np.int32)),
-                    window,
-                    other,
-                ],
-                ["doc_id", "version", "first", "end", "window", "other"],
-            )
-
-    return find
-
-
-def repeated_passages(documents: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+            columns = {
+                "doc_id": ids[rows[row]],
+                "version": versions[rows[row]],
+                "anchor": grams[anchor[start]].view(np.int64),
+                "first": (at[start] - words.first[row]).astype(np.int32),
+                "windows": np.diff(np.append(start, len(at))).astype(np.int32),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _texts_with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Texts in parts of bounded size, with the document, first word and number of windows of each run."""
+    for batch in batches:
+        at_row = 0
+        for part in slices(batch["text"]):
+            rows = batch.slice(at_row, len(part))
+            at_row += len(part)
+            runs = rows["runs"]
+            row = np.repeat(np.arange(len(part)), pc.list_value_length(runs).to_numpy())
+            anchor, first, windows = runs.flatten().flatten()
+            held = text_of(part)
+            words = words_of(held)
+            yield rows, row, anchor, first.to_numpy(), windows.to_numpy(), held, words
+
+
+def _run_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of every run."""
+    for rows, row, anchor, first, windows, held, words in _texts_with_runs(batches):
+        begin = words.first[row] + first
+        end = begin + windows + WINDOW - 1
+        start = np.append(words.start, len(held.data))
+        # The last word of a row ends with the row, not where the next row's first word starts.
+        stop = np.minimum(start[end], held.offsets[row + 1])
+        cut = [held.data[a:b].tobytes() for a, b in zip(start[begin], stop)]
+        yield pa.RecordBatch.from_arrays(
+            [rows["doc_id"].take(row), rows["version"].take(row), anchor, pa.array(first), pa.array(cut, pa.binary()).cast(pa.string())],
+            ["doc_id", "version", "anchor", "first", "words"],
+        )
+
+
+def _whole_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of every run, as 128 bits of hash."""
+    for rows, row, _, first, windows, held, words in _texts_with_runs(batches):
+        hashes, at = ngrams(words, WINDOW)
+        others, _ = ngrams(words._replace(hashes=segment_hashes(held.data, words.start, _OTHER_CODES)), WINDOW)
+        run = np.repeat(np.arange(len(row)), windows)
+        first = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+        row = row[run]
+        window = np.searchsorted(at, words.first[row] + first)
+        yield pa.RecordBatch.from_arrays(
+            [
+                rows["doc_id"].take(row),
+                rows["version"].take(row),
+                pa.array(first.astype(np.int32)),
+                pa.array(hashes[window].view(np.int64)),
+                pa.array(others[window].view(np.int64)),
+            ],
+            ["doc_id", "version", "first", "window", "other"],
+        )
+
+
+def suffix_tree(words: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that start at ``leaves``, sorted, and how many words each shares with the one before.
+
+    This is a suffix tree in flat form: the leaves under an internal node are
+    neighbours that share at least as many words as the node is deep. Lengths
+    are exact below 64 words, and at least 63 from there on. ``words`` are
+    numbers from 0, and each sequence in it must end in a number of its own.
+    """
+    ranks, width = [words.astype(np.int64)], 1
+    while width < 64:
+        rank = ranks[-1]
+        after = np.zeros(len(rank), np.int64)
+        after[:-width] = rank[width:]
+        ranks.append(np.unique(rank * (rank.max() + 1) + after, return_inverse=True)[1])
+        width *= 2
+    order = leaves[np.argsort(ranks.pop()[leaves], kind="stable")]
+    common = np.zeros(len(order), np.int64)
+    before, here = order[:-1], order[1:]
+    for rank in reversed(ranks):
+        width //= 2
+        same = rank[before + common[1:]] == rank[here + common[1:]]
+        common[1:] += width * same
+    return order, common
+
+
+def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build each group's suffix tree and find the passages that an earlier document has too."""
+    for table, _, _ in whole_groups(batches, ["anchor"], GROUP_RUNS):
+        split = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(table["words"].combine_chunks()))
+        sizes = pc.list_value_length(split).to_numpy()
+        coded = split.flatten().dictionary_encode()
+        # Every run's words, then a number that ends this run only.
+        ends = np.cumsum(sizes + 1) - 1
+        words = np.empty(ends[-1] + 1, np.int64)
+        inside = np.ones(len(words), bool)
+        inside[ends] = False
+        words[inside] = coded.indices.to_numpy()
+        words[ends] = len(coded.dictionary) + np.arange(len(ends))
+        windows = sizes - WINDOW + 1
+        run = np.repeat(np.arange(len(sizes)), windows)
+        nth = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+        leaves = (ends - sizes)[run] + nth
+        order, common = suffix_tree(words, leaves)
+
+        docs = table["doc_id"].to_numpy()
+        leaf = np.searchsorted(leaves, order)
+        node = np.flatnonzero(common < WINDOW)
+        owner = np.empty(len(leaves), np.int64)
+        owner[leaf] = np.repeat(np.minimum.reduceat(docs[run[leaf]], node), np.diff(np.append(node, len(leaf))))
+        again = np.flatnonzero(docs[run] > owner)
+        if not len(again):
+            continue
+        cut = np.flatnonzero(np.append(True, (run[again][1:] != run[again][:-1]) | (np.diff(again) != 1)))
+        begin, end = again[cut], again[np.append(cut[1:], len(again)) - 1]
+        first = table["first"].to_numpy()[run[begin]]
+        columns = {
+            "doc_id": docs[run[begin]],
+            "version": table["version"].to_numpy()[run[begin]],
+            "first": (first + nth[begin]).astype(np.int32),
+            "end": (first + nth[end] + WINDOW).astype(np.int32),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def repeated_passages(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
     """Word spans to remove: ``doc_id, version, spans``; ``version`` is the text's hash."""
     checkpoint_root(documents.sparkSession)
-    found = (
-        documents.where("doc_id is not null and text is not null")
-        .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-        .mapInArrow(_suffix_runs, _RUNS)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_deep_nodes(most_rows), _REPEATS)
+    texts = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
+    )
+    runs = texts.mapInArrow(_suffix_runs, _RUNS)
+    anchors = runs.groupBy("anchor").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("size")
+    )
+    shared = anchors.where("least < most").select("anchor", (F.col("size") > most_runs).alias("hot"))
+    by_text = (
+        runs.join(shared, "anchor")
+        .groupBy("doc_id", "version", "hot")
+        .agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("runs"))
         .checkpoint(eager=True)
     )
-    split = found.where("window is not null")
-    owners = split.groupBy("window", "other").agg(F.min("doc_id").alias("owner"))
-    spans = found.where("window is null").unionByName(
-        split.join(owners, ["window", "other"]).where("doc_id > owner").select(*found.columns)
+
+    def cut(hot: bool) -> DataFrame:
+        return texts.join(by_text.where(F.col("hot") == hot).drop("hot"), ["doc_id", "version"])
+
+    in_trees = (
+        cut(False)
+        .mapInArrow(_run_words, _WORDS)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_deep_nodes, _SPANS)
     )
+    spans = in_trees
+    if not by_text.where("hot").isEmpty():
+        prefixes = cut(True).mapInArrow(_whole_prefixes, _PREFIXES)
+        owners = prefixes.groupBy("window", "other").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        again = prefixes.join(owners.where("owner < last"), ["window", "other"]).where("doc_id > owner")
+        spans = in_trees.union(again.select("doc_id", "version", "first", (F.col("first") + WINDOW).alias("end")))
     return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
-def with_repeats(documents: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+def with_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
     """Add ``spans``, the words to remove (null for none), to ``doc_id, text`` and any other columns."""
-    spans = repeated_passages(documents, most_rows).withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    return (
-        documents.drop("spans")
-        .join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
-        .drop("_doc", "_version")
+    documents = documents.drop("spans")
+    spans = repeated_passages(documents, most_runs)
+    joined = documents.alias("d").join(
+        spans.alias("s"),
+        (F.col("d.doc_id") == F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.version")),
+        "left",
     )
+    return joined.select("d.*", "s.spans")
 
 
 def _removed(spans: pa.Scalar, words: int) -> np.ndarray:

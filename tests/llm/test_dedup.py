@@ -11,7 +11,7 @@ from corpus import WORD, groups, texts
 
 from rxreach.llm.groups import connected_components, spanning_links
 from rxreach.llm.jaccard_join import JaccardJoin, link_region
-from rxreach.llm.substring_dedup import WINDOW, cut_text, with_repeats
+from rxreach.llm.substring_dedup import WINDOW, cut_text, suffix_tree, with_repeats
 from rxreach.llm.vector_dedup import link_vectors
 from rxreach.llm.words import ngrams, text_of, words_of
 
@@ -68,8 +68,23 @@ def test_regions_split_by_pivots_link_the_same_sets():
     assert groups(range(len(sets)), zip(a.tolist(), b.tolist())) == groups(range(len(sets)), exact)
 
 
-@pytest.mark.parametrize("most_rows", [100_000, 3])
-def test_repeated_passages_are_cut(spark, most_rows):
+def test_suffix_tree_sorts_suffixes_and_measures_common_prefixes():
+    draw = np.random.default_rng(2)
+    runs = [list(draw.integers(0, 2, n)) for n in (1, 5, 30, 30)] + [[1] * 90, [1] * 90, [0, 1] * 40]
+    words, place = [], []
+    for number, run in enumerate(runs):
+        place += range(len(words), len(words) + len(run))
+        words += [*run, 2 + number]
+    order, common = suffix_tree(np.array(words), np.array(place))
+    assert sorted(order) == place and common[0] == 0
+    for before, here, length in zip(order, order[1:], common[1:]):
+        exact = next(n for n in range(100) if words[before + n] != words[here + n])
+        assert length == exact if exact < 64 else length >= 63
+        assert exact >= 64 or words[before + exact] < words[here + exact]
+
+
+@pytest.mark.parametrize("most_runs", [100_000, 3, 0])
+def test_repeated_passages_are_cut(spark, most_runs):
     found = texts(8)
     first: dict[tuple, int] = {}
     expected = {}
@@ -81,21 +96,29 @@ def test_repeated_passages_are_cut(spark, most_rows):
                 gone.update(range(at, at + 50))
         expected[i] = [w for n, w in enumerate(words) if n not in gone]
     assert sum(map(len, expected.values())) < sum(len(WORD.findall(t or "")) for t in found.values())
-    marked = with_repeats(documents(spark, found), most_rows)
+    marked = with_repeats(documents(spark, found), most_runs)
     rows = marked.select("doc_id", cut_text("text", "spans").alias("text")).collect()
     assert {r["doc_id"]: WORD.findall(r["text"] or "") for r in rows} == expected
     whole = {i for i in found if len(expected[i]) == len(WORD.findall(found[i] or ""))}
     assert all(r["text"] == found[r["doc_id"]] for r in rows if r["doc_id"] in whole)
 
 
-@pytest.mark.parametrize("most_rows", [100_000, 1])
-def test_passages_with_half_equal_hashes_are_kept(spark, most_rows):
+def test_repeats_of_an_empty_table_and_of_clashing_columns(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    table = spark.createDataFrame([(1, text, 5, 6), (2, text, 7, 8), (None, text, 9, 9)], "doc_id long, text string, version int, _doc int")
+    assert with_repeats(table.where("doc_id > 5")).count() == 0
+    rows = with_repeats(table).select("doc_id", "version", "_doc", cut_text("text", "spans").alias("text")).collect()
+    assert sorted(rows, key=lambda r: r["version"]) == [(1, 5, 6, text), (2, 7, 8, ""), (None, 9, 9, text)]
+
+
+@pytest.mark.parametrize("most_runs", [100_000, 1])
+def test_passages_with_half_equal_hashes_are_kept(spark, most_runs):
     # Made-up texts that differ in the last word only; it is chosen so that half of their hashes' bits agree.
     same = " ".join(f"w{i}" for i in range(WINDOW - 1))
     found = {i: f"{same} {last}" for i, last in enumerate((39566, 90579, 90579))}
     hashes, _ = ngrams(words_of(text_of(pa.array(found.values()))), WINDOW)
     assert hashes[0] != hashes[1] and hashes[0] >> np.uint64(32) == hashes[1] >> np.uint64(32)
-    rows = with_repeats(documents(spark, found), most_rows).select("doc_id", cut_text("text", "spans").alias("text"))
+    rows = with_repeats(documents(spark, found), most_runs).select("doc_id", cut_text("text", "spans").alias("text"))
     assert dict(rows.select("doc_id", "text").collect()) == found | {2: ""}
 
 
