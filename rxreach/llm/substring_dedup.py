@@ -45,7 +45,8 @@ from rxreach.sources.storage import checkpoint_root
 WINDOW = 50
 ANCHOR = 8
 GROUP_RUNS = 4_000
-MOST_RUNS = 10_000
+# A tree of this many runs takes about 250 MB to build.
+MOST_RUNS = 40_000
 
 _RUNS = "doc_id long, version long, anchor long, first int, windows int"
 _WORDS = "doc_id long, version long, anchor long, first int, words string"
@@ -152,12 +153,15 @@ def suffix_tree(words: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.n
     are exact below 64 words, and at least 63 from there on. ``words`` are
     numbers from 0, and each sequence in it must end in a number of its own.
     """
-    ranks, width = [words.astype(np.int64)], 1
+    ranks, width = [words.astype(np.int32)], 1
     while width < 64:
-        rank = ranks[-1]
-        after = np.zeros(len(rank), np.int64)
-        after[:-width] = rank[width:]
-        ranks.append(np.unique(rank * (rank.max() + 1) + after, return_inverse=True)[1])
+        pair = ranks[-1] * (np.int64(ranks[-1].max()) + 1)
+        pair[:-width] += ranks[-1][width:]
+        order = np.argsort(pair)
+        pair = pair[order]
+        rank = np.zeros(len(pair), np.int32)
+        rank[order[1:]] = np.cumsum(pair[1:] != pair[:-1], dtype=np.int32)
+        ranks.append(rank)
         width *= 2
     order = leaves[np.argsort(ranks.pop()[leaves], kind="stable")]
     common = np.zeros(len(order), np.int64)
@@ -177,7 +181,7 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = split.flatten().dictionary_encode()
         # Every run's words, then a number that ends this run only.
         ends = np.cumsum(sizes + 1) - 1
-        words = np.empty(ends[-1] + 1, np.int64)
+        words = np.empty(ends[-1] + 1, np.int32)
         inside = np.ones(len(words), bool)
         inside[ends] = False
         words[inside] = coded.indices.to_numpy()
