@@ -1,11 +1,12 @@
-"""Planning from one year to the next: call plans, segment moves, and a test of the win-back rates."""
+"""Planning from one year to the next: call plans, segment moves, and tests of win-back rates and score weights."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.operators.ranking import group_positions
+from rxreach.operators.scoring import RFM_WEIGHTS
 from rxreach.operators.segments import SEGMENT_NAMES
 from rxreach.operators.winback import DEFAULT_FACTOR, attach_factor, is_candidate, recoverable_volume, recovery_rate
 
@@ -95,3 +96,41 @@ def winback_backtest(scored: DataFrame, specialty_factors: DataFrame, outcome: D
         actual.alias("actual_volume"),
         (actual / past).alias("actual_rate"),
     )
+
+
+def score_weight_backtest(scored: DataFrame, outcome: DataFrame, best: float = 0.25, step: int = 5) -> DataFrame:
+    """The share of next year's spend that the best-scoring prescribers bring, for every choice of weights.
+
+    ``scored`` has the three scores of each prescriber, ``outcome`` has ``npi,
+    cost`` of the year that followed. Weights are percentages in steps of
+    ``step``. Where the limit of the ``best`` part falls within a group of
+    equal scores, that group's spend counts in proportion.
+
+    Prescribers are first added up by their three scores, at most 64 rows, so
+    trying all weights costs the same for any number of prescribers.
+    """
+    spend = outcome.groupBy("npi").agg(F.sum("cost").alias("cost"))
+    alike = (
+        scored.join(spend, "npi", "left")
+        .groupBy("R_score", "F_score", "V_score")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("spend"))
+    )
+    weights = ["r_weight", "f_weight", "v_weight"]
+    weighted = (
+        alike.withColumn("r_weight", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))))
+        .withColumn("f_weight", F.explode(F.sequence(F.lit(0), 100 - F.col("r_weight"), F.lit(step))))
+        .withColumn("v_weight", 100 - F.col("r_weight") - F.col("f_weight"))
+    )
+    score = F.col("r_weight") * F.col("R_score") + F.col("f_weight") * F.col("F_score") + F.col("v_weight") * F.col("V_score")
+    groups = weighted.groupBy(*weights, score.alias("score")).agg(F.sum("n").alias("n"), F.sum("spend").alias("spend"))
+    every = Window.partitionBy(*weights)
+    upto = F.sum("n").over(every.orderBy(F.desc("score")))
+    room = F.lit(best) * F.sum("n").over(every) - (upto - F.col("n"))
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("n")))
+    captured = groups.withColumn("captured", F.col("spend") * part).groupBy(*weights)
+    in_use = F.lit(True)
+    for name, weight in zip(weights, RFM_WEIGHTS):
+        in_use = in_use & (F.col(name) == round(100 * weight))
+    return captured.agg(
+        F.when(F.sum("spend") != 0, 100 * F.sum("captured") / F.sum("spend")).alias("pct_captured")
+    ).withColumn("in_use", in_use)

@@ -24,6 +24,7 @@ from rxreach.operators import (
     deliveries,
     planning,
     quality,
+    recovery,
     reports,
     rollup,
     scoring,
@@ -402,6 +403,16 @@ def winback_backtest(spark: SparkSession, input_root: str, as_of: int = 2021) ->
     return planning.winback_backtest(scored, p.lookups().specialty_factors, outcome, as_of)
 
 
+def score_weight_backtest(spark: SparkSession, input_root: str, as_of: int = 2021) -> DataFrame:
+    """How much of the spend after ``as_of`` each choice of score weights would have caught."""
+    p = _pipeline(spark, input_root)
+    past = p.at_end_of(as_of)
+    scored = scoring.score_prescribers(past.rollup(), past.prescriber_count()).withColumn(
+        "R_score", scoring.recency_score(F.col("recency_year"), as_of)
+    )
+    return planning.score_weight_backtest(scored, _spend(p.clean()).where(F.col("year") == as_of + 1))
+
+
 def next_year_activity(spark: SparkSession, input_root: str, upto: int = 2021) -> DataFrame:
     """The chance that each prescriber known by ``upto`` prescribes in the year after, and whether it did."""
     return activity.next_year_activity(_pipeline(spark, input_root).annual(), upto)
@@ -427,6 +438,20 @@ def delivery_reconciliation(spark: SparkSession, input_root: str) -> DataFrame:
     return deliveries.delivery_reconciliation(_pipeline(spark, input_root).raw())
 
 
+def recover_unidentified_claims(spark: SparkSession, input_root: str, out_dir: str | None = None) -> DataFrame:
+    """Give lines without a prescriber id the one that fits; return all such lines.
+
+    Recovered lines are cleaned and written as a table of their own, the
+    others, with all raw columns, as a table for review.
+    """
+    p = _pipeline(spark, input_root, out_dir=out_dir)
+    lines = p.stage("unidentified/all", lambda: recovery.match_unidentified(p.raw()))
+    found = lines.where("npi is not null").drop("candidates")
+    p.stage("unidentified/recovered", lambda: cleaning.clean_claims(found, p.lookups()))
+    p.stage("unidentified/review", lambda: lines.where("npi is null"))
+    return lines.select("record_id", "candidates", "npi", "year", "total_claim_count", "total_drug_cost")
+
+
 # -- approximate -----------------------------------------------------------
 def approx_distinct_prescribers(spark: SparkSession, input_root: str) -> DataFrame:
     return approx.approx_distinct_prescribers(_pipeline(spark, input_root).clean_lines())

@@ -584,3 +584,44 @@ SELECT territory, track,
        CASE WHEN track = 'visits' AND segment = 'High Priority'
             THEN CASE trend WHEN 'Growing' THEN 'accelerate' WHEN 'Declining' THEN 'protect' END END AS action
 FROM tracked"""
+
+_OTHER_RULES = VALID_LINE.replace("npi IS NOT NULL AND ", "")
+REFERENCE_SQL["recover_unidentified_claims"] = f"""
+WITH lines AS (
+  SELECT *, nullif(lower({_strip('nppes_provider_last_org_name')}), '') AS last_key,
+         nullif(lower({_strip('nppes_provider_state')}), '') AS state_key,
+         nullif(lower({_strip('nppes_provider_first_name')}), '') AS first_key
+  FROM partd_claims WHERE {_OTHER_RULES}),
+names AS (
+  SELECT DISTINCT o.last_key, o.state_key, o.first_key, k.npi
+  FROM lines o JOIN lines k ON k.last_key = o.last_key AND k.state_key = o.state_key
+   AND (o.first_key IS NULL OR k.first_key = o.first_key)
+  WHERE o.npi IS NULL AND k.npi IS NOT NULL),
+fits AS (SELECT last_key, state_key, first_key, count(*) AS fitting, min(npi) AS fit FROM names GROUP BY ALL)
+SELECT o.record_id, coalesce(f.fitting, 0) AS candidates, CASE WHEN f.fitting = 1 THEN f.fit END AS npi,
+       o.year, o.total_claim_count, o.total_drug_cost
+FROM lines o LEFT JOIN fits f
+  ON f.last_key = o.last_key AND f.state_key = o.state_key AND f.first_key IS NOT DISTINCT FROM o.first_key
+WHERE o.npi IS NULL"""
+REFERENCE_SQL["score_weight_backtest"] = _with(
+    CLEAN_LINES_CTE.replace("clean AS", "all_years AS"),
+    "clean AS (SELECT * FROM all_years WHERE year <= 2021)",
+    ROLLUP_CTE,
+    RANKS_CTE,
+) + """,
+spend AS (SELECT npi, sum(total_drug_cost) AS spend FROM all_years WHERE year = 2022 GROUP BY npi),
+people AS (
+  SELECT greatest(1, recency_year - 2017) AS r, F_score AS f, V_score AS v, coalesce(spend, 0) AS spend
+  FROM rollup JOIN quartiles USING (npi) LEFT JOIN spend USING (npi)),
+weights AS (
+  SELECT CAST(5 * a.range AS INTEGER) AS wr, CAST(5 * b.range AS INTEGER) AS wf, CAST(100 - 5 * a.range - 5 * b.range AS INTEGER) AS wv
+  FROM range(21) a, range(21) b WHERE a.range + b.range <= 20),
+placed AS (
+  SELECT wr, wf, wv, spend, count(*) OVER (PARTITION BY wr, wf) AS n,
+         rank() OVER (PARTITION BY wr, wf ORDER BY wr * r + wf * f + wv * v DESC) - 1 AS better,
+         count(*) OVER (PARTITION BY wr, wf, wr * r + wf * f + wv * v) AS alike
+  FROM people, weights)
+SELECT wr AS r_weight, wf AS f_weight, wv AS v_weight,
+       100 * sum(spend * least(1, greatest(0, (n / 4 - better) / alike))) / nullif(sum(spend), 0) AS pct_captured,
+       wr = 25 AND wf = 35 AS in_use
+FROM placed GROUP BY wr, wf, wv"""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from rxreach.operators import activity, ranking, scoring
+from rxreach.operators import activity, ranking, recovery, scoring
 from rxreach.plans import queries
 from rxreach.plans.pipeline import ClaimsPipeline
 
@@ -100,3 +100,28 @@ def test_a_second_published_run_replaces_the_first(spark, scratch):
     prescribers = spark.read.parquet(f"{scratch}/run/processed/hcp_final.parquet").count()
     assert second["outputs/hcp_full_export.csv"] == second["processed/hcp_rfm.parquet"] == prescribers != first["processed/hcp_rfm.parquet"]
     assert second["outputs/business_insight_summary.txt"] is None
+
+
+def test_only_one_fitting_prescriber_recovers_a_line(spark):
+    # Made-up prescribers; lines 6 to 11 lack an id.
+    people = [
+        (1, 10, "Ames", "Jo", "TX"), (2, 10, "AMES ", "Jo", "tx"), (3, 11, "Ames", "Al", "TX"), (4, 12, "Clinic", None, "CA"),
+        (5, 13, " ", "Jo", "TX"), (6, None, "ames", " JO\u00a0", "TX"), (7, None, "Ames", "", "TX"), (8, None, "Clinic", "Jo", "CA"),
+        (9, None, "clinic", None, "CA"), (10, None, " ", "Jo", "TX"), (11, None, "Ames", "Jo", None),
+    ]
+    names = "record_id long, npi long, nppes_provider_last_org_name string, nppes_provider_first_name string, nppes_provider_state string"
+    raw = spark.createDataFrame(people, names).selectExpr(
+        "*", "'US' as nppes_provider_country", "'' as ge65_suppress_flag", "5L as total_claim_count", "2.5D as total_drug_cost"
+    )
+    rows = recovery.match_unidentified(raw).collect()
+    assert {r["record_id"]: (r["candidates"], r["npi"]) for r in rows} == {
+        6: (1, 10), 7: (2, None), 8: (0, None), 9: (1, 12), 10: (0, None), 11: (0, None)
+    }
+
+
+def test_recovered_lines_are_clean_lines_of_their_own(spark, scratch):
+    lines = queries.recover_unidentified_claims(spark, FOLDER, scratch)
+    recovered = spark.read.parquet(f"{scratch}/unidentified/recovered")
+    assert recovered.count() == lines.where("npi is not null").count() > 0
+    assert spark.read.parquet(f"{scratch}/unidentified/review").count() == lines.where("npi is null").count()
+    assert recovered.columns == queries.clean_claims(spark, FOLDER).columns

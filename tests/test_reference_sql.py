@@ -56,6 +56,8 @@ BATCH_JOBS = [
     "brand_share_shift",
     "drug_prescriber_flow",
     "territory_call_plan",
+    "recover_unidentified_claims",
+    "score_weight_backtest",
 ]
 
 
