@@ -39,7 +39,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxreach.llm.groups import whole_groups
-from rxreach.llm.words import SPACES, WORD_CODES, mix, ngrams, segment_hashes, singly, slices, text_of, words_of
+from rxreach.llm.words import (
+    SPACES,
+    WORD_CODES,
+    frees_memory,
+    mix,
+    ngrams,
+    segment_hashes,
+    singly,
+    slices,
+    text_of,
+    words_of,
+)
 from rxreach.sources.storage import checkpoint_root
 
 WINDOW = 50
@@ -67,6 +78,7 @@ def _least_anchor(hashes: np.ndarray, span: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+@frees_memory
 def _suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of consecutive windows that share an anchor, for every document."""
     for batch in batches:
@@ -109,6 +121,7 @@ def _texts_with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield rows, row, anchor, first.to_numpy(), windows.to_numpy(), held, words
 
 
+@frees_memory
 def _run_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of every run."""
     for rows, row, anchor, first, windows, held, words in _texts_with_runs(batches):
@@ -124,6 +137,7 @@ def _run_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@frees_memory
 def _whole_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window of every run, as 128 bits of hash."""
     for rows, row, _, first, windows, held, words in _texts_with_runs(batches):
@@ -173,6 +187,7 @@ def suffix_tree(words: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.n
     return order, common
 
 
+@frees_memory
 def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build each group's suffix tree and find the passages that an earlier document has too."""
     for table, _, _ in whole_groups(batches, ["anchor"], GROUP_RUNS):

@@ -9,7 +9,9 @@ a slice holds at most ``SLICE_BYTES`` of text or one longer document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +55,27 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def frees_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Give a task's working memory back to the system when it ends.
+
+    Spark keeps Python workers for later tasks, and their allocators keep what
+    was freed. Tables of powers go too; the next task makes its own.
+    """
+
+    @functools.wraps(task)
+    def run(*args) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(*args)
+        finally:
+            _powers[:] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
 class Text(NamedTuple):
     """UTF-8 bytes of consecutive rows; row i is ``data[offsets[i]:offsets[i + 1]]``."""
 
