@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = ["year", "territory", "specialty", "drug_type"]
+# Claim lines whose prescribers one task sums for every subset. Each line can become a row per
+# subset there, and all of them have to fit in a hash table.
+LINES_PER_TASK = 100_000
 
 
 def dashboard_cube(clean: DataFrame, dimensions: list[str] = DIMENSIONS) -> DataFrame:
@@ -16,9 +19,11 @@ def dashboard_cube(clean: DataFrame, dimensions: list[str] = DIMENSIONS) -> Data
     ``grouped_by`` names the subset; dimensions outside it are null. Claim
     lines are first summed per prescriber and combination. A prescriber has
     few of these, so they are brought together by ``npi`` and summed there for
-    every subset, without another shuffle. Each prescriber then counts once
-    per result row, and distinct counts become plain sums.
+    every subset, without another shuffle, in tasks small enough to do so in
+    memory. Each prescriber then counts once per result row, and distinct
+    counts become plain sums.
     """
+    tasks = 1 + clean.count() // LINES_PER_TASK
     sums = [F.sum("claims").alias("claims"), F.sum("cost").alias("cost")]
     lines = clean.select(
         "npi", *dimensions, F.col("total_claim_count").alias("claims"), F.col("total_drug_cost").cast("decimal(18,2)").alias("cost")
@@ -38,7 +43,7 @@ def dashboard_cube(clean: DataFrame, dimensions: list[str] = DIMENSIONS) -> Data
     per_prescriber = (
         lines.groupBy("npi", *dimensions)
         .agg(*sums)
-        .repartition("npi")
+        .repartition(tasks, "npi")
         .select("npi", "claims", "cost", F.explode(levels).alias("level"))
         .select("npi", "claims", "cost", "level.*")
         .groupBy("npi", *keys)

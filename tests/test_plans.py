@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
-from rxreach.operators import cleaning, rollup, targets
+from rxreach.operators import cleaning, cube, rollup, targets
 from rxreach.plans.pipeline import ClaimsPipeline
 
 
@@ -46,3 +48,10 @@ def test_no_python_udf_in_stage_plans(pipeline, stage):
     df = getattr(pipeline, stage)()
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_the_cube_has_more_tasks_for_more_lines(pipeline, monkeypatch):
+    monkeypatch.setattr(cube, "LINES_PER_TASK", 50)
+    lines = pipeline.clean()
+    plan = plan_text(cube.dashboard_cube(lines))
+    assert re.search(rf"hashpartitioning\(npi#\d+L?, {1 + lines.count() // 50}\), REPARTITION_BY_NUM", plan)
