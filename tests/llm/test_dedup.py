@@ -50,6 +50,19 @@ def test_jaccard_join_of_an_empty_table(spark):
     assert rows.count() == 0
 
 
+def test_chance_pairs_of_long_documents_leave_no_large_regions(spark):
+    # Made-up texts: each shares a passage with the next, far too short for a link.
+    draw = np.random.default_rng(8)
+    words = draw.integers(0, 1 << 40, (40, 900)).astype(str)
+    words[1:, :60] = words[:-1, -60:]
+    texts = spark.createDataFrame([(" ".join(row),) for row in words], "text string")
+    join = JaccardJoin(block_documents=2)
+    frequent = join.frequent_shingles(texts)
+    regions = join.regions(join.first_shingles(texts, frequent)).checkpoint()
+    assert regions.groupBy("component").count().agg({"count": "max"}).first()[0] > 2
+    assert join.divided(texts, frequent, regions).groupBy("component").count().where("count > 2").isEmpty()
+
+
 def test_regions_split_by_pivots_link_the_same_sets():
     draw = np.random.default_rng(5)
     sets = []
