@@ -29,6 +29,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
+from rxreach.llm.words import frees_after_batch
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -186,11 +188,13 @@ class BpeColumns:
         model = spark.sparkContext.broadcast(serialise_model(read_ranks(ranks_path)))
 
         @F.arrow_udf("binary")
+        @frees_after_batch
         def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
             return pa.array((codec.encode(text.as_py() or "") for text in texts), pa.binary())
 
         @F.arrow_udf("ids binary, decoded binary")
+        @frees_after_batch
         def round_trip(texts: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
             ids = [codec.encode(text.as_py() or "") for text in texts]
@@ -198,6 +202,7 @@ class BpeColumns:
             return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
 
         @F.arrow_udf("binary")
+        @frees_after_batch
         def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(model, pattern)
             return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())

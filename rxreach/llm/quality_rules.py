@@ -28,6 +28,7 @@ from rxreach.llm.words import (
     Text,
     Words,
     by_row,
+    frees_after_batch,
     mix,
     ngrams,
     repeated,
@@ -86,6 +87,7 @@ def repeated_phrase_words(words: Words) -> np.ndarray:
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
+@frees_after_batch
 def text_statistics(texts: pa.Array) -> pa.Array:
     """Word, symbol, repeated-line and repeated-phrase counts of whole texts."""
     parts = [np.zeros((5, 0), np.int64)]
@@ -134,6 +136,7 @@ def feature_slots(text: Text) -> list[tuple[np.ndarray, np.ndarray]]:
 @F.arrow_udf(
     T.StructType().add("slots", T.ArrayType(T.IntegerType())).add("shares", T.ArrayType(T.FloatType()))
 )
+@frees_after_batch
 def _training_features(texts: pa.Array) -> pa.Array:
     """Each text's distinct feature slots and their shares within their kind."""
     rows = []
@@ -170,6 +173,7 @@ class NgramClassifier:
 
 def _scorer(model: NgramClassifier):
     @F.arrow_udf("double")
+    @frees_after_batch
     def score(texts: pa.Array) -> pa.Array:
         parts = [model.raw_scores(text_of(part)) for part in slices(texts)]
         raw = np.concatenate([np.zeros(0), *parts])

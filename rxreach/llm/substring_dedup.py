@@ -42,6 +42,7 @@ from rxreach.llm.groups import whole_groups
 from rxreach.llm.words import (
     SPACES,
     WORD_CODES,
+    frees_after_batch,
     frees_memory,
     mix,
     ngrams,
@@ -286,6 +287,7 @@ def _removed(spans: pa.Scalar, words: int) -> np.ndarray:
 
 
 @F.arrow_udf(T.StringType())
+@frees_after_batch
 def cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the words in their spans; what is left keeps its white space."""
     out = []
@@ -308,6 +310,7 @@ def cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
 @F.arrow_udf(
     T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add("kept_sha256", T.StringType())
 )
+@frees_after_batch
 def kept_digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Word count, removed words, and the hash of the kept words joined by one space."""
     out = []

@@ -55,23 +55,41 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def frees_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """Give a task's working memory back to the system when it ends.
+def free_memory() -> None:
+    """Give freed working memory back to the system.
 
     Spark keeps Python workers for later tasks, and their allocators keep what
-    was freed. Tables of powers go too; the next task makes its own.
+    was freed. Tables of powers go too; they are made again when needed.
     """
+    _powers[:] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frees_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Free a task's working memory when it ends."""
 
     @functools.wraps(task)
     def run(*args) -> Iterator[pa.RecordBatch]:
         try:
             yield from task(*args)
         finally:
-            _powers[:] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-            if trim:
-                trim(0)
+            free_memory()
+
+    return run
+
+
+def frees_after_batch(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Free the working memory of a column function after each batch."""
+
+    @functools.wraps(function)
+    def run(*columns) -> pa.Array:
+        try:
+            return function(*columns)
+        finally:
+            free_memory()
 
     return run
 

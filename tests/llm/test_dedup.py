@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 from corpus import WORD, groups, texts
 
+from rxreach.llm import words as word_hashes
 from rxreach.llm.groups import connected_components, spanning_links
 from rxreach.llm.jaccard_join import JaccardJoin, link_region
+from rxreach.llm.quality_rules import text_statistics
 from rxreach.llm.substring_dedup import WINDOW, cut_text, suffix_tree, with_repeats
 from rxreach.llm.vector_dedup import link_vectors
 from rxreach.llm.words import ngrams, text_of, words_of
@@ -161,3 +163,9 @@ def test_components_of_chains_stars_and_rings(spark):
     a, b = spanning_links(a, b)
     assert len(a) == len(nodes) - len(set(expected.values()))
     assert groups(nodes, zip(a.tolist(), b.tolist())) == expected
+
+
+@pytest.mark.parametrize("column", [JaccardJoin().sets(), text_statistics])
+def test_column_functions_keep_no_working_memory_between_batches(column):
+    column.func(pa.array(["a few words to be hashed", None]))
+    assert sum(len(table) for table in word_hashes._powers) == 2
